@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.operators import features as FE
+from signalframe.operators import label as LB
 from signalframe.operators import series as S
 from signalframe.operators import windows as W
-from signalframe.params import ACCEL, GYRO, GaitParams
+from signalframe.params import ACCEL, AXES, AXIS_FEATURES, GYRO, GaitParams
 from signalframe.sources import catalogue as C
 from signalframe.sources import motion as M
 from signalframe.sources.tables import StudyTables
+from signalframe.storage import cut_lineage, table_path, write_table
 
 DEFAULT = GaitParams()
 
@@ -205,3 +208,169 @@ def gait_windows(spark: SparkSession, tables_dir: str, params: GaitParams = DEFA
     return windows_of(grid_series(spark, tables_dir, params), params).select(
         "file_handle_id", "window", "chunk_kind", "chunk_no", "n_rows", "window_start", "window_end",
         "window_size", "rotation_omega")
+
+
+# ----------------------------------------------------------------------------------------------
+# window measures
+
+
+def feature_windows(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Windows of usable files with every axis measure (arrays dropped)."""
+    return FE.window_features(windows_of(grid_series(spark, tables_dir, params), params), params)
+
+
+def by_axis(feats: DataFrame, names: list[str]) -> DataFrame:
+    """Long form: one row per (file, window, axis) with the listed measures."""
+    arr = F.array(*[F.struct(F.lit(a).alias("axis"), *[F.col(f"{a}_{n}").alias(n) for n in names])
+                    for a in AXES])
+    return feats.select("file_handle_id", "window", F.explode(arr).alias("_a")).select(
+        "file_handle_id", "window", "_a.*")
+
+
+def window_variance_gate(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Sample variance of each window axis and whether it is too still for step counting."""
+    windows = windows_of(grid_series(spark, tables_dir, params), params)
+    arr = F.array(*[F.struct(F.lit(a).alias("axis"), FE.array_var(F.col(FE.ARRAY_OF[a]), 1).alias("variance"))
+                    for a in AXES])
+    long = windows.select("file_handle_id", "window", F.explode(arr).alias("_a")).select(
+        "file_handle_id", "window", "_a.*")
+    return long.withColumn("still", F.coalesce(F.col("variance") < F.lit(params.variance_cutoff), F.lit(False)))
+
+
+def freeze_index(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Freeze-of-gait and locomotion band energies per window and axis."""
+    return by_axis(feature_windows(spark, tables_dir, params), ["energy_freeze_index", "loco_freeze_index"])
+
+
+def heel_strikes(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Heel-strike times (seconds from the window's first strike) per window and axis."""
+    feats = feature_windows(spark, tables_dir, params)
+    arr = F.array(*[F.struct(F.lit(a).alias("axis"), F.col(f"{a}_strikes").alias("s")) for a in AXES])
+    long = feats.select("file_handle_id", "window", F.explode(arr).alias("_a"))
+    return long.select("file_handle_id", "window", "_a.axis",
+                       F.posexplode("_a.s").alias("strike_no", "strike_time"))
+
+
+def step_features(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Steps, cadence and step-duration mean / deviation per window and axis."""
+    return by_axis(feature_windows(spark, tables_dir, params),
+                   ["steps", "cadence", "avg_step_duration", "sd_step_duration"])
+
+
+def stride_features(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Stride count, mean and deviation from alternating strikes per window and axis."""
+    return by_axis(feature_windows(spark, tables_dir, params),
+                   ["avg_number_of_strides", "avg_stride_duration", "sd_stride_duration"])
+
+
+def gait_regularity(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Step / stride regularity and symmetry per window and axis."""
+    return by_axis(feature_windows(spark, tables_dir, params),
+                   ["step_regularity", "stride_regularity", "symmetry"])
+
+
+def gait_speed(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Speed-of-gait index per window and axis from Haar wavelet energies."""
+    return by_axis(feature_windows(spark, tables_dir, params), ["speed_of_gait"])
+
+
+def gait_segment_label(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Each window labelled walk, rest or rotation."""
+    feats = feature_windows(spark, tables_dir, params).withColumn("error_type", F.lit(None).cast("string"))
+    return LB.label_windows(feats, params).select("file_handle_id", "window", "y_energy_freeze_index",
+                                                  "gait_segment")
+
+
+# ----------------------------------------------------------------------------------------------
+# whole feature table
+
+META = ["recordId", "healthCode", "appVersion", "phoneInfo", "createdOn", "test_type", "table_version"]
+WINDOW_COLS = ["window", "window_start", "window_end", "window_size", "rotation_omega"]
+
+
+def feature_columns() -> list[str]:
+    return [f"{a}_{n}" for a in AXES for n in AXIS_FEATURES]
+
+
+def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEFAULT,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Labelled window feature rows (and error rows) of the given standard-catalogue rows."""
+    parsed = S.partition_by_file(M.parse_motion_files(t.motion_files, params), num_partitions)
+    errors = series_errors(catalogue, parsed)
+    usable = errors.where(F.col("error_type").isNull()).select("file_handle_id").distinct()
+    ok = parsed.where(F.col("file_error").isNull()).join(usable, "file_handle_id", "left_semi")
+    grid = S.resample_grid(samples_of(M.sensor_series(ok, params)), params)
+    feats = FE.window_features(windows_of(grid, params), params)
+    feats = feats.select("file_handle_id", *WINDOW_COLS, *feature_columns())
+    rows = LB.rows_with_errors(errors, feats, META)
+    cols = META + WINDOW_COLS + feature_columns() + ["error_type"]
+    return LB.label_windows(rows.select(*cols), params)
+
+
+def window_feature_matrix(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Full per-window feature table: metadata, window bounds, 48 axis measures, error and label."""
+    t = StudyTables(spark, tables_dir)
+    return labelled_rows(t, C.standard_catalogue(t.walk_records, t.motion_files), params)
+
+
+def window_rows_with_errors(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Window rows of good recordings with one error row per failed recording file."""
+    return window_feature_matrix(spark, tables_dir, params).select(
+        "recordId", "healthCode", "table_version", "test_type", "window", "window_start", "window_end",
+        "window_size", "rotation_omega", "error_type", "gait_segment")
+
+
+def write_by_version(rows: DataFrame, path: str) -> None:
+    """One output folder per study version; versions present in ``rows`` replace their old output."""
+    write_table(rows.repartition("table_version"), path, partition_by=["table_version"], dynamic=True)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def build_gait_features(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                        params: GaitParams = DEFAULT) -> DataFrame:
+    """Whole build: catalogue to labelled window features of all recordings, written per version."""
+    path = output_path or table_path(spark, "gait_features")
+    write_by_version(window_feature_matrix(spark, tables_dir, params), path)
+    return read_features(spark, path)
+
+
+def features_by_version_write(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                              params: GaitParams = DEFAULT) -> DataFrame:
+    """Write the labelled window table, one output per version, and list what each version holds."""
+    path = output_path or table_path(spark, "gait_features_by_version")
+    write_by_version(window_feature_matrix(spark, tables_dir, params), path)
+    stored = read_features(spark, path)
+    return stored.groupBy("table_version").agg(
+        F.count_distinct("recordId").alias("recordings"), F.count(F.lit(1)).alias("rows"),
+        F.count("error_type").alias("error_rows"))
+
+
+def update_new_records(spark: SparkSession, tables_dir: str, previous: DataFrame) -> DataFrame:
+    """Standard-catalogue rows whose recording is not in ``previous`` (a stored feature output)."""
+    t = StudyTables(spark, tables_dir)
+    cat = C.standard_catalogue(t.walk_records, t.motion_files)
+    return C.new_records(cat, previous).select("recordId", "table_version", "file_column", "file_handle_id")
+
+
+def update_gait_features(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                         params: GaitParams = DEFAULT) -> DataFrame:
+    """Incremental build: featurise only recordings missing from the stored output, append, relabel,
+    rewrite.  Without a stored output this is the whole build."""
+    path = output_path or table_path(spark, "gait_features")
+    t = StudyTables(spark, tables_dir)
+    cat = C.standard_catalogue(t.walk_records, t.motion_files)
+    try:
+        stored = read_features(spark, path)
+    except Exception:
+        stored = None
+    if stored is None:
+        return build_gait_features(spark, tables_dir, path, params)
+    fresh = labelled_rows(t, C.new_records(cat, stored), params)
+    combined = LB.label_windows(stored.unionByName(fresh, allowMissingColumns=True).select(*fresh.columns),
+                                params)
+    # the stored table is read by this plan, so materialise before overwriting it
+    write_by_version(cut_lineage(combined), path)
+    return read_features(spark, path)
