@@ -250,6 +250,42 @@ def spectral_columns(windows: DataFrame, params: GaitParams = GaitParams()) -> D
     return windows.select("*", *[udf(F.col(ARRAY_OF[a])).alias(f"_spec_{a}") for a in AXES])
 
 
+FREEZE = T.StructType([T.StructField("energy_freeze_index", T.DoubleType()),
+                       T.StructField("loco_freeze_index", T.DoubleType())])
+
+
+def freeze_udf(params: GaitParams):
+    """Pandas UDF over an array column: (freeze / loco ratio, freeze + loco) of each window."""
+
+    @F.pandas_udf(FREEZE)
+    def freeze(values: pd.Series) -> pd.DataFrame:
+        count = len(values)
+        ratio, total = np.full(count, np.nan), np.full(count, np.nan)
+        lengths = np.array([len(v) if v is not None else 0 for v in values])
+        for n in np.unique(lengths):
+            if n == 0:
+                continue
+            rows = np.nonzero(lengths == n)[0]
+            mat = np.vstack([np.asarray(values.iloc[i], dtype=float) for i in rows])
+            ratio[rows], total[rows] = freeze_indices(mat, params)
+        return pd.DataFrame({"energy_freeze_index": pd.Series(ratio).where(np.isfinite(ratio), None),
+                             "loco_freeze_index": pd.Series(total).where(np.isfinite(total), None)})
+
+    return freeze
+
+
+def label_measures(windows: DataFrame, params: GaitParams = GaitParams(), axis: str = "y") -> DataFrame:
+    """Only the freeze indices of one axis (what labelling needs), arrays dropped.
+
+    Much cheaper than ``window_features``: one FFT per window instead of all kernels on four axes.
+    """
+    ensure_on_workers(windows.sparkSession)
+    spec = windows.select("*", freeze_udf(params)(F.col(ARRAY_OF[axis])).alias("_fz"))
+    base = [c for c in windows.columns if c not in ("td", "x", "y", "z", "aa")]
+    return spec.select(*base, F.col("_fz.energy_freeze_index").alias(f"{axis}_energy_freeze_index"),
+                       F.col("_fz.loco_freeze_index").alias(f"{axis}_loco_freeze_index"))
+
+
 def window_features(windows: DataFrame, params: GaitParams = GaitParams(), keep_arrays: bool = False
                     ) -> DataFrame:
     """All twelve measures for each axis of each window (plus ``<axis>_steps``, ``<axis>_variance``

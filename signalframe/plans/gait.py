@@ -15,6 +15,7 @@ from signalframe.operators import label as LB
 from signalframe.operators import series as S
 from signalframe.operators import windows as W
 from signalframe.params import ACCEL, AXES, AXIS_FEATURES, GYRO, GaitParams
+from signalframe.runtime import ensure_on_workers
 from signalframe.sources import catalogue as C
 from signalframe.sources import motion as M
 from signalframe.sources.tables import StudyTables
@@ -239,7 +240,13 @@ def window_variance_gate(spark: SparkSession, tables_dir: str, params: GaitParam
 
 def freeze_index(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
     """Freeze-of-gait and locomotion band energies per window and axis."""
-    return by_axis(feature_windows(spark, tables_dir, params), ["energy_freeze_index", "loco_freeze_index"])
+    windows = windows_of(grid_series(spark, tables_dir, params), params)
+    ensure_on_workers(spark)
+    udf = FE.freeze_udf(params)
+    arr = F.array(*[F.struct(F.lit(a).alias("axis"), udf(F.col(FE.ARRAY_OF[a])).alias("f")) for a in AXES])
+    long = windows.select("file_handle_id", "window", F.explode(arr).alias("_a"))
+    return long.select("file_handle_id", "window", "_a.axis", "_a.f.energy_freeze_index",
+                       "_a.f.loco_freeze_index")
 
 
 def heel_strikes(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
@@ -276,7 +283,8 @@ def gait_speed(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAUL
 
 def gait_segment_label(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
     """Each window labelled walk, rest or rotation."""
-    feats = feature_windows(spark, tables_dir, params).withColumn("error_type", F.lit(None).cast("string"))
+    windows = windows_of(grid_series(spark, tables_dir, params), params)
+    feats = FE.label_measures(windows, params, "y").withColumn("error_type", F.lit(None).cast("string"))
     return LB.label_windows(feats, params).select("file_handle_id", "window", "y_energy_freeze_index",
                                                   "gait_segment")
 
@@ -293,17 +301,27 @@ def feature_columns() -> list[str]:
 
 
 def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEFAULT,
-                  num_partitions: int | None = None) -> DataFrame:
-    """Labelled window feature rows (and error rows) of the given standard-catalogue rows."""
+                  num_partitions: int | None = None, all_measures: bool = True) -> DataFrame:
+    """Labelled window rows (and error rows) of the given standard-catalogue rows.
+
+    ``all_measures=False`` computes only what the labels need (the freeze indices of the y axis),
+    for jobs that use window bounds and labels but not the gait measures.
+    """
     parsed = S.partition_by_file(M.parse_motion_files(t.motion_files, params), num_partitions)
     errors = series_errors(catalogue, parsed)
     usable = errors.where(F.col("error_type").isNull()).select("file_handle_id").distinct()
     ok = parsed.where(F.col("file_error").isNull()).join(usable, "file_handle_id", "left_semi")
     grid = S.resample_grid(samples_of(M.sensor_series(ok, params)), params)
-    feats = FE.window_features(windows_of(grid, params), params)
-    feats = feats.select("file_handle_id", *WINDOW_COLS, *feature_columns())
+    windows = windows_of(grid, params)
+    if all_measures:
+        measures = feature_columns()
+        feats = FE.window_features(windows, params)
+    else:
+        measures = ["y_energy_freeze_index", "y_loco_freeze_index"]
+        feats = FE.label_measures(windows, params, "y")
+    feats = feats.select("file_handle_id", *WINDOW_COLS, *measures)
     rows = LB.rows_with_errors(errors, feats, META)
-    cols = META + WINDOW_COLS + feature_columns() + ["error_type"]
+    cols = META + WINDOW_COLS + measures + ["error_type"]
     return LB.label_windows(rows.select(*cols), params)
 
 
@@ -313,9 +331,15 @@ def window_feature_matrix(spark: SparkSession, tables_dir: str, params: GaitPara
     return labelled_rows(t, C.standard_catalogue(t.walk_records, t.motion_files), params)
 
 
+def labelled_windows(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Labelled window rows with metadata and bounds but only the label measures."""
+    t = StudyTables(spark, tables_dir)
+    return labelled_rows(t, C.standard_catalogue(t.walk_records, t.motion_files), params, all_measures=False)
+
+
 def window_rows_with_errors(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
     """Window rows of good recordings with one error row per failed recording file."""
-    return window_feature_matrix(spark, tables_dir, params).select(
+    return labelled_windows(spark, tables_dir, params).select(
         "recordId", "healthCode", "table_version", "test_type", "window", "window_start", "window_end",
         "window_size", "rotation_omega", "error_type", "gait_segment")
 
