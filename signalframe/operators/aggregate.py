@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.columns import phone_model
+from signalframe.functions.columns import nan_to_null, phone_model
 from signalframe.operators.quantiles import grouped_quantiles_long, grouped_mode, to_long
 
 STAT_NAMES = ("median", "std", "iqr")
@@ -61,15 +61,31 @@ def window_statistics(rows: DataFrame, keys: Sequence[str], walk_columns: Sequen
                       min_window_s: float = 5.0) -> DataFrame:
     """Walking-part statistics full-outer-joined with turning-part statistics on ``keys``.
 
-    ``rows`` are labelled window rows (rest windows may be present; they join neither part).
+    ``rows`` are labelled window rows (rest and error windows may be present; they join neither
+    part).  Both parts go through one long table and one grouped pass: a key is present when it has a
+    row in either part, and each part's columns are summarised over that part's rows only, which is
+    what the full outer join of two separate summaries gives, without scanning the rows twice.
     """
     keys = list(keys)
-    walk = summary_stats(walk_part(rows, min_window_s), keys, walk_columns)
-    rot = summary_stats(rotation_part(rows), keys, rotation_columns)
-    joined = walk.join(rot, on=keys, how="full_outer")
-    stat_cols = [f"{s}_{c}" for c in walk_columns for s in STAT_NAMES]
-    stat_cols += [f"{s}_{c}" for c in rotation_columns for s in STAT_NAMES]
-    return joined.select(*keys, *stat_cols)
+    is_walk = (F.col("gait_segment") == "walk") & (F.col("window_size") >= F.lit(min_window_s))
+    is_rot = F.col("gait_segment") == "rotation"
+
+    def pairs(cols: Sequence[str]) -> Column:
+        return F.array(*[F.struct(F.lit(c).alias("column"), nan_to_null(F.col(c).cast("double")).alias("v"))
+                         for c in [*cols, _PRESENT]])
+
+    src = rows.where(is_walk | is_rot).withColumn(_PRESENT, F.lit(1.0))
+    long = (src.select(*keys, F.explode(F.when(is_walk, pairs(walk_columns))
+                                        .otherwise(pairs(rotation_columns))).alias("_kv"))
+               .select(*keys, "_kv.column", "_kv.v").where(F.col("v").isNotNull()))
+    stats = grouped_quantiles_long(long, keys + ["column"], (0.25, 0.5, 0.75))
+    aggs: list[Column] = []
+    for c in [*walk_columns, *rotation_columns]:
+        is_c = F.col("column") == F.lit(c)
+        aggs += [F.max(F.when(is_c, F.col("q1"))).alias(f"median_{c}"),
+                 F.max(F.when(is_c, F.col("std"))).alias(f"std_{c}"),
+                 F.max(F.when(is_c, F.col("q2") - F.col("q0"))).alias(f"iqr_{c}")]
+    return stats.groupBy(*keys).agg(*aggs)
 
 
 def first_row_per_recording(rows: DataFrame) -> DataFrame:

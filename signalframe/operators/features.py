@@ -207,6 +207,18 @@ def spectral_udf(params: GaitParams):
     return measures
 
 
+def array_var(arr: Column, ddof: int = 1) -> Column:
+    """Variance of the values of an array column (divisor n - ddof), NULL when n <= ddof.
+
+    Built from ``aggregate`` so it runs inside generated code, no Python.
+    """
+    n = F.size(arr).cast("double")
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+    mean = total / n
+    squares = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.when(n > F.lit(float(ddof)), squares / (n - F.lit(float(ddof))))
+
+
 # ----------------------------------------------------------------------------------------------
 # gating rules as Spark expressions
 

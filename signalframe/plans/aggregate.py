@@ -19,7 +19,7 @@ from signalframe.operators.quantiles import grouped_quantiles_long, quantiles_of
 from signalframe.params import GaitParams
 from signalframe.plans import demographics as D
 from signalframe.plans import gait as G
-from signalframe.storage import table_path, write_table
+from signalframe.storage import cut_lineage, table_path, write_table
 
 DEFAULT = GaitParams()
 RECORD_KEYS = ["recordId", "table_version", "test_type"]
@@ -29,7 +29,12 @@ PASSIVE_VERSION = "STUDY_PASSIVE"
 
 
 def _window_rows(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
-    return A.not_rest(G.labelled_windows(spark, tables_dir, params))
+    """Labelled non-rest window rows, written once to the shared checkpoint folder.
+
+    Statistics, modes and record counts all read these rows; materialising them once keeps the
+    motion files from being parsed and featurised again for every branch of the plan.
+    """
+    return cut_lineage(A.not_rest(G.labelled_windows(spark, tables_dir, params)))
 
 
 def record_window_aggregates(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
@@ -86,7 +91,7 @@ def aggregate_rows(rows: DataFrame, demographics: DataFrame, group: str = "healt
     demographics.  ``rows`` are labelled window rows (error and rest rows may be present)."""
     measures = list(measures) if measures is not None else G.feature_columns()
     keys = [group, "table_version", "test_type"]
-    kept = A.not_rest(rows)
+    kept = cut_lineage(A.not_rest(rows))
     stats = A.window_statistics(kept, keys, WINDOW_BOUNDS + measures, min_window_s=params.min_rest_window_s)
     if group == "recordId":
         firsts = A.first_row_per_recording(kept)
@@ -173,15 +178,9 @@ def null_fraction_columns(spark: SparkSession, tables_dir: str, params: GaitPara
 def boxplot_summary(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
     """Min, quartiles, max and count of median turn speed per (age group, gender, class)."""
     rows = aggregate_with_demographics(spark, tables_dir, params).where(F.col("median_rotation_omega") > 0)
-    ages = D.demographics_rows(spark, tables_dir)
-    qs = quantiles_of(ages, "age", [0.25, 0.5, 0.75]).select(
-        F.col("q0").alias("_b1"), F.col("q1").alias("_b2"), F.col("q2").alias("_b3"))
-    age = F.col("age")
-    group = (F.when(age.isNull(), F.lit(None)).when(age <= F.col("_b1"), 1).when(age <= F.col("_b2"), 2)
-              .when(age <= F.col("_b3"), 3).otherwise(4)).cast("int")
-    # the bounds are a single row
-    grouped = rows.crossJoin(F.broadcast(qs)).select(group.alias("age_group"), "gender", "class",
-                                                     F.col("median_rotation_omega").alias("v"))
+    bounds = D.quartile_bounds(D.demographics_rows(spark, tables_dir), "age")
+    grouped = rows.select(D.quartile_group(F.col("age"), bounds).alias("age_group"), "gender", "class",
+                          F.col("median_rotation_omega").alias("v"))
     keys = ["age_group", "gender", "class"]
     stats = grouped_quantiles_long(grouped, keys, (0.0, 0.25, 0.5, 0.75, 1.0), with_std=False)
     return stats.select(*keys, F.col("n").cast("bigint").alias("n"), F.col("q0").alias("min"),

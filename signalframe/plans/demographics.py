@@ -7,7 +7,7 @@ holding the study tables.  SQL constants beside the functions state the same res
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,23 +118,31 @@ AGE_HISTOGRAM_SQL = BUILD_DEMOGRAPHICS_SQL.replace(
     "FROM r WHERE rn = 1 AND class IS NOT NULL GROUP BY 1, 2")
 
 
+def quartile_bounds(df: DataFrame, value_col: str = "age") -> list[float | None]:
+    """Exact min, q25, q50, q75 and max of ``value_col``: one row of five numbers to the driver."""
+    row = quantiles_of(df, value_col, [0.0, 0.25, 0.5, 0.75, 1.0]).first()
+    return [None if row is None else row[f"q{i}"] for i in range(5)]
+
+
+def quartile_group(v: Column, bounds: list[float | None]) -> Column:
+    """Group 1-4 of ``v`` for right-closed quartile ``bounds`` (lowest value in group 1)."""
+    b = [F.lit(x).cast("double") for x in bounds]
+    group = F.when(v <= b[1], 1).when(v <= b[2], 2).when(v <= b[3], 3).otherwise(4)
+    return F.when(v.isNotNull() & F.lit(bounds[1] is not None), group).cast("int")
+
+
 def quartile_groups(df: DataFrame, value_col: str = "age") -> DataFrame:
     """Add ``age_group`` 1-4 at the exact quartiles of ``value_col`` and the group's bounds.
 
-    Group 1 = [min, q25], 2 = (q25, q50], 3 = (q50, q75], 4 = (q75, max].  The five bounds are one
-    row, joined to every row by broadcast.
+    Group 1 = [min, q25], 2 = (q25, q50], 3 = (q50, q75], 4 = (q75, max].  The five bounds are
+    computed once and enter the plan as literals.
     """
-    qs = quantiles_of(df, value_col, [0.0, 0.25, 0.5, 0.75, 1.0])
-    bounds = qs.select(*[F.col(f"q{i}").alias(f"_b{i}") for i in range(5)], F.lit(1).alias("_one"))
-    v = F.col(value_col)
-    group = (F.when(v <= F.col("_b1"), 1).when(v <= F.col("_b2"), 2)
-              .when(v <= F.col("_b3"), 3).otherwise(4))
-    low = F.element_at(F.array("_b0", "_b1", "_b2", "_b3"), group)
-    high = F.element_at(F.array("_b1", "_b2", "_b3", "_b4"), group)
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), on="_one", how="inner")
-    return joined.select(*df.columns, F.when(v.isNotNull(), group).cast("int").alias("age_group"),
-                         F.when(v.isNotNull(), low).alias("group_low"),
-                         F.when(v.isNotNull(), high).alias("group_high"))
+    bounds = quartile_bounds(df, value_col)
+    b = [F.lit(x).cast("double") for x in bounds]
+    group = quartile_group(F.col(value_col), bounds)
+    low = F.element_at(F.array(*b[:4]), group)
+    high = F.element_at(F.array(*b[1:]), group)
+    return df.select(*df.columns, group.alias("age_group"), low.alias("group_low"), high.alias("group_high"))
 
 
 def age_quartile_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,8 +240,8 @@ SELECT healthCode, class FROM s WHERE k <= CASE class WHEN 'PD' THEN 15 ELSE 11
 QQ_COVARIATES_SQL = BUILD_DEMOGRAPHICS_SQL.replace(
     "SELECT healthCode, age, gender, class FROM r WHERE rn = 1", """,
 d AS (SELECT age, class FROM r WHERE rn = 1 AND class IN ('PD', 'control')),
-p AS (SELECT quantile_cont(age, [0.0, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65,
+pq AS (SELECT quantile_cont(age, [0.0, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65,
                                  0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1.0]) AS l FROM d WHERE class = 'PD'),
-c AS (SELECT quantile_cont(age, [0.0, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65,
+cq AS (SELECT quantile_cont(age, [0.0, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65,
                                  0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1.0]) AS l FROM d WHERE class = 'control')
-SELECT round(i * 0.05, 2) AS q, p.l[i + 1] AS pd_age, c.l[i + 1] AS control_age FROM range(21) t(i), p, c""")
+SELECT CAST(round(i * 0.05, 2) AS DOUBLE) AS q, pq.l[i + 1] AS pd_age, cq.l[i + 1] AS control_age FROM range(21) t(i), pq, cq""")
