@@ -136,19 +136,33 @@ def series_error_type(spark: SparkSession, tables_dir: str, params: GaitParams =
     """Each catalogued motion file: null when usable, else the first error that stops extraction."""
     t = StudyTables(spark, tables_dir)
     cat = C.standard_catalogue(t.walk_records, t.motion_files)
-    return series_errors(cat, M.parse_motion_files(t.motion_files, params)).select(
+    handles = cat.where(F.col("file_found")).select("file_handle_id").distinct()
+    files = t.motion_files.select("file_handle_id", "body").join(handles, "file_handle_id", "left_semi")
+    return series_errors(cat, M.parse_motion_files(files, params)).select(
         "recordId", "table_version", "file_column", "file_handle_id", "error_type")
 
 
+def catalogued_files(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEFAULT,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Parsed motion files that the catalogue points to, parsed once and written to the checkpoint
+    folder, hash-partitioned by file.
+
+    Only referenced files are read (a semi-join on the catalogue's handles comes before the parse),
+    and the JSON bodies are parsed exactly once: error routing, grid series, turns and windows all
+    read the written per-file rows.
+    """
+    handles = catalogue.where(F.col("file_found")).select("file_handle_id").distinct()
+    files = t.motion_files.select("file_handle_id", "body").join(handles, "file_handle_id", "left_semi")
+    return cut_lineage(S.partition_by_file(M.parse_motion_files(files, params), num_partitions))
+
+
 def usable_series(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT,
                   num_partitions: int | None = None) -> DataFrame:
     """Sensor series of catalogued files without errors, partitioned by file."""
     t = StudyTables(spark, tables_dir)
     cat = C.standard_catalogue(t.walk_records, t.motion_files)
-    handles = cat.where(F.col("file_found")).select("file_handle_id").distinct()
-    parsed = M.parse_motion_files(t.motion_files, params).where(F.col("file_error").isNull())
-    ok = S.partition_by_file(parsed, num_partitions).join(handles, "file_handle_id", "left_semi")
-    return M.sensor_series(ok, params)
+    parsed = catalogued_files(t, cat, params, num_partitions)
+    return M.sensor_series(parsed.where(F.col("file_error").isNull()), params)
 
 
 def grid_series(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
@@ -189,7 +203,10 @@ def chunks_of(grid: DataFrame, params: GaitParams = DEFAULT) -> tuple[DataFrame,
     """(chunk ranges, acceleration arrays) of usable files."""
     accel = grid.where(F.col("sensor") == ACCEL)
     arrays = W.series_arrays(accel)
-    chunks = W.chunk_ranges(rotations_of(grid, params), arrays.select("file_handle_id", "n"))
+    # the turn table (a few rows per file) feeds two branches of the chunk plan; write it once so
+    # the filter and turn search run once
+    turns = cut_lineage(rotations_of(grid, params))
+    chunks = W.chunk_ranges(turns, arrays.select("file_handle_id", "n"))
     return chunks, arrays
 
 
@@ -307,7 +324,7 @@ def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEF
     ``all_measures=False`` computes only what the labels need (the freeze indices of the y axis),
     for jobs that use window bounds and labels but not the gait measures.
     """
-    parsed = S.partition_by_file(M.parse_motion_files(t.motion_files, params), num_partitions)
+    parsed = catalogued_files(t, catalogue, params, num_partitions)
     errors = series_errors(catalogue, parsed)
     usable = errors.where(F.col("error_type").isNull()).select("file_handle_id").distinct()
     ok = parsed.where(F.col("file_error").isNull()).join(usable, "file_handle_id", "left_semi")
