@@ -252,13 +252,12 @@ def walking_vs_balance_classifier(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def imputed_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    keys = list(AG.PERSON_KEYS)
-    cohort = AG.cohort_filter(spark, tables_dir)
-    stats = AG.person_window_aggregates(spark, tables_dir)
+    """Cohort persons (the per-person statistics table through the cohort filter) with their split,
+    turn and window statistics imputed by training medians."""
+    cohort = AG.cohort_rows(AG.aggregate_with_demographics(spark, tables_dir))
     split = D.split_by_hash(D.demographics_rows(spark, tables_dir).select("healthCode"))
-    rows = (cohort.select(*keys, "age").join(stats.select(*keys, "median_window_size", "median_rotation_omega"),
-                                             keys, "left").join(split, "healthCode", "left"))
-    rows = rows.withColumn("split", F.coalesce(F.col("split"), F.lit(MD.TRAIN)))
+    rows = cohort.join(split, "healthCode", "left").withColumn(
+        "split", F.coalesce(F.col("split"), F.lit(MD.TRAIN)))
     cols = ["median_window_size", "median_rotation_omega", "age"]
     return MD.median_impute(rows.select("healthCode", "split", *cols), cols)
 
