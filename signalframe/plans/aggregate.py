@@ -118,7 +118,7 @@ def aggregate_gait_features(spark: SparkSession, tables_dir: str, group: str = "
     demo = D.demographics_rows(spark, tables_dir)
     out = aggregate_rows(rows, demo, group, params=params)
     path = output_path or table_path(spark, f"aggregated_by_{group}")
-    write_table(out.repartition("table_version"), path, partition_by=["table_version"])
+    write_table(out.sortWithinPartitions("table_version"), path, partition_by=["table_version"])
     return spark.read.parquet(path)
 
 

@@ -31,7 +31,7 @@ def cleaned_demographic_sources(spark: SparkSession, tables_dir: str) -> DataFra
 def build_demographics(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Whole demographics job: one cleaned row per person, written as a table and read back."""
     path = output_path or table_path(spark, "demographics")
-    write_table(demographics_rows(spark, tables_dir).repartition(1), path)
+    write_table(demographics_rows(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 

@@ -363,7 +363,9 @@ def window_rows_with_errors(spark: SparkSession, tables_dir: str, params: GaitPa
 
 def write_by_version(rows: DataFrame, path: str) -> None:
     """One output folder per study version; versions present in ``rows`` replace their old output."""
-    write_table(rows.repartition("table_version"), path, partition_by=["table_version"], dynamic=True)
+    # no shuffle by version (four values would mean four writing tasks): every task writes its own
+    # rows, sorted so that it opens one file per version
+    write_table(rows.sortWithinPartitions("table_version"), path, partition_by=["table_version"], dynamic=True)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Order: ``signalframe.output.dir`` session setting, the context's checkpoint folder,
     ``spark.checkpoint.dir``; when none is set, a new local folder is made and registered as the
-    checkpoint folder (single-machine runs only).
+    checkpoint folder; that fallback exists for single-machine sessions only, a cluster session
+    without a shared folder is refused.
     """
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
@@ -32,6 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir (or signalframe.output.dir) to a folder every "
+                         "executor can reach")
     local = tempfile.mkdtemp(prefix="signalframe-")
     sc.setCheckpointDir(local)
     return local

@@ -1,18 +1,18 @@
 """Streaming intake of newly arriving catalogue rows.
 
-Catalogue files landing in a folder are read as a file stream (oldest first).  Every micro-batch keeps
-the first row per recording, drops recordings already in the stored output (an anti-join on
-``recordId`` against the table itself) and appends the rest.  Spark's checkpoint records which files
-were consumed, so a restarted stream neither skips nor re-reads a file; and since a batch replayed
-after a crash finds its recordings already stored, it appends nothing twice.  Event time plays no
-part: late recordings are kept.
+Catalogue files landing in a folder are read as a file stream (oldest first).  Each recording is
+kept once: a stateful de-duplication on ``recordId`` (its state lives in the checkpoint) passes only
+the first row seen of every recording, and the rows go to a Parquet file sink, whose commit log makes
+each micro-batch land exactly once.  The checkpoint also records which source files were consumed, so a
+restarted stream neither skips nor re-reads a file.  Event time plays no part: late recordings are
+kept, so the de-duplication state holds every recordId seen (kept in the state store, not in memory).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,35 +36,24 @@ def _spark_type(name: str) -> T.DataType:
             "double": T.DoubleType(), "boolean": T.BooleanType()}[name]
 
 
-def intake_rows(batch: DataFrame) -> DataFrame:
-    """One row per recording of a batch, with its version and number of chosen file handles."""
-    firsts = C.first_row_per_record(batch)
-    counts = None
+def file_count() -> Column:
+    """Number of non-null file handles among the file columns the row's study version uses."""
+    total = None
     for column in FILE_COLUMNS:
-        pattern = None
+        used = None
         for version, text in C.VERSION_FILE_PATTERN.items():
             if text in column:
                 cond = F.col("sourceTable") == version
-                pattern = cond if pattern is None else (pattern | cond)
-        term = F.when(pattern & F.col(column).isNotNull(), 1).otherwise(0)
-        counts = term if counts is None else counts + term
-    return firsts.select("recordId", "healthCode", F.col("sourceTable").alias("table_version"), "createdOn",
-                         counts.cast("int").alias("file_count"))
+                used = cond if used is None else (used | cond)
+        term = F.when(used & F.col(column).isNotNull(), 1).otherwise(0)
+        total = term if total is None else total + term
+    return total.cast("int")
 
 
-def _append_new(output_path: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = intake_rows(batch)
-        try:
-            stored = spark.read.schema(OUTPUT_SCHEMA).parquet(output_path).select("recordId")
-            rows = rows.join(stored, "recordId", "left_anti")
-        except Exception as exc:  # no output yet: nothing stored to exclude
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        rows.write.mode("append").parquet(output_path)
-
-    return handle
+def intake_rows(rows: DataFrame) -> DataFrame:
+    """The intake columns of catalogue rows (one per input row)."""
+    return rows.select("recordId", "healthCode", F.col("sourceTable").alias("table_version"), "createdOn",
+                       file_count().alias("file_count"))
 
 
 def ingest_catalogue(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
@@ -72,15 +61,16 @@ def ingest_catalogue(spark: SparkSession, source_dir: str, output_path: str, che
     """Drain the catalogue files now in ``source_dir`` into ``output_path`` and return the table.
 
     ``file_pattern`` restricts the stream to matching file names.  Safe to call again after a stop
-    (or with new files): progress lives in ``checkpoint_path``.
+    (or with new files): progress and the seen recordIds live in ``checkpoint_path``.
     """
     reader = (spark.readStream.schema(catalogue_schema())
               .option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", "false"))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(source_dir)
-    query = (stream.writeStream.foreachBatch(_append_new(output_path))
+    stream = intake_rows(reader.parquet(source_dir).dropDuplicates(["recordId"]))
+    query = (stream.writeStream.format("parquet").outputMode("append")
+             .option("path", output_path)
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
