@@ -89,3 +89,16 @@ def catalogue_stream_ingest(spark: SparkSession, tables_dir: str, run_name: str
         return ingest_catalogue(spark, os.path.dirname(source), f"{base}/table", f"{base}/checkpoint",
                                 file_pattern=os.path.basename(source))
     return ingest_catalogue(spark, source, f"{base}/table", f"{base}/checkpoint")
+
+
+CATALOGUE_STREAM_INGEST_SQL = """
+SELECT recordId, any_value(healthCode) AS healthCode, any_value(sourceTable) AS table_version,
+       any_value(createdOn) AS createdOn,
+       CAST(any_value(
+         CASE WHEN sourceTable IN ('STUDY_V1', 'MS_ACTIVE') THEN
+                (deviceMotion_walking_outbound IS NOT NULL)::INT + (deviceMotion_walking_rest IS NOT NULL)::INT
+              WHEN sourceTable IN ('STUDY_V2', 'STUDY_PASSIVE') THEN
+                (walk_motion_json IS NOT NULL)::INT + (balance_motion_json IS NOT NULL)::INT
+              ELSE 0 END) AS INTEGER) AS file_count
+FROM walk_records GROUP BY recordId
+"""
