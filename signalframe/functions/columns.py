@@ -55,3 +55,31 @@ def parse_number(text: Column) -> Column:
 def md5_prefix_int(c: Column, hex_digits: int = 8) -> Column:
     """Integer value of the first ``hex_digits`` hex digits of md5(c)."""
     return F.conv(F.substring(F.md5(c.cast("string")), 1, hex_digits), 16, 10).cast("bigint")
+
+
+def flatten_struct(df, column: str):
+    """Replace a struct (or map with known keys) column by ``<column>.<field>`` columns.
+
+    A struct gives one column per field; a map gives one column per key found in the data (keys are
+    a short list: one distinct query).  Rows whose value is null give nulls.
+    """
+    field_type = df.schema[column].dataType
+    if field_type.typeName() == "struct":
+        names = [f.name for f in field_type.fields]
+        values = [F.col(column).getField(n) for n in names]
+    else:
+        keys = (df.select(F.explode(F.map_keys(F.col(column))).alias("k")).distinct()
+                  .orderBy("k").limit(10_001).collect())
+        if len(keys) > 10_000:
+            raise ValueError(f"{column}: more than 10000 distinct keys")
+        names = [r["k"] for r in keys]
+        values = [F.col(column).getItem(n) for n in names]
+    rest = [F.col(c) for c in df.columns if c != column]
+    return df.select(*rest, *[v.alias(f"{column}.{n}") for v, n in zip(values, names)])
+
+
+def histogram(df, value: str, width: float, keys=()):
+    """Rows per group of ``keys`` and bin of ``value``: bin_start = width * floor(value / width)."""
+    bin_start = (F.lit(width) * F.floor(F.col(value) / F.lit(width))).cast("double")
+    return (df.where(F.col(value).isNotNull()).groupBy(*keys, bin_start.alias("bin_start"))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("n")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalframe.functions.columns import md5_prefix_int
+from signalframe.functions.columns import histogram, md5_prefix_int
 from signalframe.operators import demographics as demo
 from signalframe.operators.quantiles import quantiles_of
 from signalframe.sources.tables import StudyTables
@@ -107,9 +107,7 @@ CLASS_GENDER_COUNTS_SQL = BUILD_DEMOGRAPHICS_SQL.replace(
 def age_histogram(spark: SparkSession, tables_dir: str, bin_width: float = 5.0) -> DataFrame:
     """Persons per class and 5-year age bin (bin_start = 5 * floor(age / 5))."""
     d = demographics_rows(spark, tables_dir).where(F.col("class").isNotNull())
-    bin_start = (F.lit(bin_width) * F.floor(F.col("age") / F.lit(bin_width))).cast("double")
-    return (d.groupBy("class", bin_start.alias("bin_start"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
+    return histogram(d, "age", bin_width, ["class"])
 
 
 AGE_HISTOGRAM_SQL = BUILD_DEMOGRAPHICS_SQL.replace(

@@ -65,3 +65,21 @@ class StudyTables:
         if name in SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str | None = None,
+                   index_column: bool = True) -> DataFrame:
+    """Read an exported CSV or TSV table (tab-separated when the name contains '.tsv').
+
+    The header row names the columns; ``index_column`` drops the first column (a row index written
+    by the exporting tool).  With ``schema`` (DDL text) the listed columns get those types.
+    """
+    sep = "\t" if ".tsv" in path else ","
+    df = spark.read.option("header", "true").option("sep", sep).option("mode", "PERMISSIVE").csv(path)
+    if index_column and df.columns:
+        df = df.drop(df.columns[0])
+    if schema:
+        types = [part.strip().split(None, 1) for part in schema.split(",") if part.strip()]
+        df = df.select(*[F.col(c).try_cast(t).alias(c) if c in dict(types) else F.col(c)
+                         for c in df.columns for t in [dict(types).get(c, "string")]])
+    return df
