@@ -9,6 +9,7 @@ folder, since fits, folds and scoring read it many times.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,8 +145,15 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, k: int = 10,
         train = data.where(F.col("split") == MD.TRAIN)
         test = data.where(F.col("split") == MD.TEST)
         results = []
-        for params in settings:
-            aucs = MD.cross_validated_auc(kind, train, features, list(range(k)), **dict(params))
+
+        def run(params, kind=kind, train=train):
+            return MD.cross_validated_auc(kind, train, features, list(range(k)), **dict(params))
+
+        # settings run side by side, each with its folds in parallel: the fits are small, so
+        # keeping several Spark jobs in flight hides the per-job driver overhead
+        with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+            all_aucs = list(pool.map(run, settings))
+        for params, aucs in zip(settings, all_aucs):
             vals = [a for _, a in aucs if a is not None]
             results.append((params, aucs, sum(vals) / len(vals) if vals else None))
         best_i = None
@@ -174,22 +182,27 @@ def learning_curve(spark: SparkSession, tables_dir: str, k: int = 10, kind: str
     data = folded[kind in SCALED].where(F.col("split") == MD.TRAIN)
     pos = (md5_prefix_int(F.concat(F.col("healthCode"), F.lit("curve"))) % 1000) / 1000.0
     data = cut_lineage(data.withColumn("_u", pos))
+    fractions = [round(step / 10.0, 1) for step in range(1, 11)]
+
+    def one(task):
+        frac, f = task
+        fit_rows = data.where((F.col("fold") != f) & (F.col("_u") < F.lit(frac)))
+        held = data.where(F.col("fold") == f)
+        n = fit_rows.count()
+        if n == 0 or held.limit(1).count() == 0:
+            return frac, n, None, None
+        model = MD.fit(kind, fit_rows, features)
+        return (frac, n, MD.auc_of(MD.scored(model, fit_rows, features)),
+                MD.auc_of(MD.scored(model, held, features)))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = list(pool.map(one, [(frac, f) for frac in fractions for f in range(k)]))
     out = []
-    for step in range(1, 11):
-        frac = round(step / 10.0, 1)
-        trains, valids, sizes = [], [], []
-        for f in range(k):
-            fit_rows = data.where((F.col("fold") != f) & (F.col("_u") < F.lit(frac)))
-            held = data.where(F.col("fold") == f)
-            n = fit_rows.count()
-            sizes.append(n)
-            if n == 0 or held.limit(1).count() == 0:
-                continue
-            model = MD.fit(kind, fit_rows, features)
-            trains.append(MD.auc_of(MD.scored(model, fit_rows, features)))
-            valids.append(MD.auc_of(MD.scored(model, held, features)))
-        tr = [a for a in trains if a is not None]
-        va = [a for a in valids if a is not None]
+    for frac in fractions:
+        mine = [r for r in results if r[0] == frac]
+        sizes = [r[1] for r in mine]
+        tr = [r[2] for r in mine if r[2] is not None]
+        va = [r[3] for r in mine if r[3] is not None]
         out.append((frac, int(round(sum(sizes) / len(sizes))) if sizes else 0,
                     sum(tr) / len(tr) if tr else None, sum(va) / len(va) if va else None))
     return spark.createDataFrame(out, "fraction double, n_train bigint, train_auc double, valid_auc double")
