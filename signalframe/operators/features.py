@@ -8,7 +8,7 @@ autocorrelation at the step and stride lags (FFT-based, all windows of a length
 that gate them (too-still windows, at least 2 / 4 strikes, plausible step duration) are Spark
 column expressions.
 
-Definitions of our own (no external reference fixes them):
+Definitions chosen here (the published descriptions leave the details open):
 
 * heel strikes: demeaned signal, low-passed (Butterworth, order 4, 5 Hz, forward); between successive
   positive-to-negative crossings of the filtered signal the highest filtered sample is a candidate,

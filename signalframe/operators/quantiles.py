@@ -60,20 +60,31 @@ def grouped_quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence
         bound_cols.append(F.when(small, -inf).otherwise(F.col("_b")[i]).alias(f"_lo{i}"))
         bound_cols.append(F.when(small, inf).otherwise(F.col("_b")[k + i]).alias(f"_hi{i}"))
     bounds = sketch.select(*keys, *bound_cols)
-    joined = long.join(bounds, on=keys, how="inner")
+    joined = _join_on_keys(long, bounds, keys)
     picks = []
     for i in range(k):
         lo, hi, v = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(value)
         picks.append(F.count(F.when(v < lo, 1)).alias(f"_below{i}"))
         picks.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_cand{i}"))
     exact = joined.groupBy(*keys).agg(*picks)
-    out = sketch.drop("_b").join(exact, on=keys, how="inner")
+    out = _join_on_keys(sketch.drop("_b"), exact, keys)
     q_cols = [_pick(F.lit(p), F.col("n"), F.col(f"_below{i}"), F.col(f"_cand{i}")).alias(f"q{i}")
               for i, p in enumerate(probs)]
     keep = keys + ["n"] + (["std"] if with_std else [])
     return out.select(*keep, *q_cols)
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where a null key matches a null key (a null group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else (cond & c)
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def _pick(p: Column, n: Column, below: Column, cand: Column) -> Column:
     r = p * (n - 1)
     f = F.floor(r).cast("bigint")
