@@ -114,3 +114,30 @@ def test_test_p_values():
     t = (np.mean(a) - np.mean(b)) / math.sqrt(sp * (1 / len(a) + 1 / len(b)))
     assert p == pytest.approx(ST.f_sf(t * t, 1, len(a) + len(b) - 2))
     assert ST.chi_square_p([[10, 20], [20, 10]]) == pytest.approx(ST.chi2_sf(20 / 3, 1))
+
+
+def newton_logistic(x, y, iters=50):
+    """Unregularised logistic regression with intercept by Newton's method."""
+    X = np.column_stack([np.ones(len(x)), x])
+    w = np.zeros(X.shape[1])
+    for _ in range(iters):
+        p = 1 / (1 + np.exp(-X @ w))
+        grad = X.T @ (y - p)
+        hess = X.T @ (X * (p * (1 - p))[:, None])
+        w += np.linalg.solve(hess, grad)
+    return 1 / (1 + np.exp(-X @ w))
+
+
+def test_propensity_scores_match_newton_fit(spark):
+    rnd = np.random.default_rng(9)
+    n = 300
+    age = rnd.uniform(20, 90, n)
+    male = (rnd.random(n) < 0.5).astype(float)
+    p = 1 / (1 + np.exp(-(-3 + 0.05 * age + 0.4 * male)))
+    treated = (rnd.random(n) < p).astype(float)
+    rows = [(f"h{i}", float(a), float(m), float(t)) for i, (a, m, t) in enumerate(zip(age, male, treated))]
+    df = spark.createDataFrame(rows, "healthCode string, age double, gender_male double, treated double")
+    got = {r["healthCode"]: r["score"] for r in CO.propensity_scores(df, ["age", "gender_male"]).collect()}
+    want = newton_logistic(np.column_stack([age, male]), treated)
+    for i in range(n):
+        assert got[f"h{i}"] == pytest.approx(want[i], abs=1e-4)
