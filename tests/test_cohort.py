@@ -141,3 +141,30 @@ def test_propensity_scores_match_newton_fit(spark):
     want = newton_logistic(np.column_stack([age, male]), treated)
     for i in range(n):
         assert got[f"h{i}"] == pytest.approx(want[i], abs=1e-4)
+
+
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_caliper_match_with_hot_scores(spark, seed):
+    rnd = random.Random(seed)
+    # made-up cohort: a third of everyone on one score, the rest on a coarse grid, so that equal
+    # scores, equal distances on both sides and caliper gaps all occur
+    rows = []
+    for i in range(150):
+        score = 0.5 if i % 3 == 0 else round(rnd.randint(0, 60) / 200, 4)
+        rows.append((f"h{rnd.randint(0, 10**6):07d}{i}", rnd.randint(0, 1), score))
+    df = spark.createDataFrame(rows, "healthCode string, treated int, score double")
+    got = CO.caliper_match(df, 0.01).collect()
+    by_pair = {}
+    for r in got:
+        by_pair.setdefault(r["pair_id"], {})[r["role"]] = (r["healthCode"], r["distance"])
+    expected = global_greedy(rows, 0.01)
+    assert [(by_pair[i]["patient"][0], by_pair[i]["control"][0]) for i in sorted(by_pair)] == expected
+    assert sorted(by_pair) == list(range(1, len(expected) + 1))
+
+
+def test_caliper_match_by_islands_equals_counts(spark):
+    rows = _cohort(31, 100)
+    df = spark.createDataFrame(rows, "healthCode string, treated int, score double")
+    a = sorted(tuple(r) for r in CO.caliper_match(df, 0.01).collect())
+    b = sorted(tuple(r) for r in CO.caliper_match_by_islands(df, 0.01).collect())
+    assert a == b
