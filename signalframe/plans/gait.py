@@ -400,20 +400,24 @@ def update_new_records(spark: SparkSession, tables_dir: str, previous: DataFrame
 
 def update_gait_features(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                          params: GaitParams = DEFAULT) -> DataFrame:
-    """Incremental build: featurise only recordings missing from the stored output, append, relabel,
-    rewrite.  Without a stored output this is the whole build."""
+    """Incremental build: featurise only recordings missing from the stored output and add them.
+
+    Labelling is idempotent (a stored row relabelled keeps its label), so relabelling the stored rows
+    and rewriting the table gives the same table as appending the newly labelled rows; the update
+    therefore appends, per version, and never rewrites what is stored.  Without a stored output this
+    is the whole build.
+    """
     path = output_path or table_path(spark, "gait_features")
     t = StudyTables(spark, tables_dir)
     cat = C.standard_catalogue(t.walk_records, t.motion_files)
     try:
         stored = read_features(spark, path)
-    except Exception:
-        stored = None
-    if stored is None:
+    except Exception as exc:  # nothing stored yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
+                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
         return build_gait_features(spark, tables_dir, path, params)
     fresh = labelled_rows(t, C.new_records(cat, stored), params)
-    combined = LB.label_windows(stored.unionByName(fresh, allowMissingColumns=True).select(*fresh.columns),
-                                params)
-    # the stored table is read by this plan, so materialise before overwriting it
-    write_by_version(cut_lineage(combined), path)
+    (fresh.sortWithinPartitions("table_version").write.mode("append")
+          .partitionBy("table_version").parquet(path))
     return read_features(spark, path)
