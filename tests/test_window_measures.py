@@ -85,3 +85,28 @@ def test_labels_and_relabelling(spark):
     assert got["h"] == ("rest", 7.0)
     twice = {r["w"]: (r["gait_segment"], r["y_energy_freeze_index"]) for r in LB.label_windows(once).collect()}
     assert twice == got
+
+
+def test_steps_of_a_periodic_walk():
+    fs = 100.0
+    t = np.arange(512) / fs
+    rnd = np.random.default_rng(1)
+    # made-up acceleration: 2 steps per second plus a little noise
+    mat = np.sin(2 * math.pi * 2.0 * t)[None, :] + 0.05 * rnd.normal(size=(1, 512))
+    res = FE.window_measures(mat, P)
+    strikes = res["strikes"][0]
+    steps = np.diff(strikes)
+    assert len(strikes) >= 8
+    assert np.median(steps) == pytest.approx(0.5, abs=0.03)
+    assert res["avg_step_duration"][0] == pytest.approx(0.5, abs=0.03)
+    # the autocorrelation at the step lag of a clean periodic signal is close to 1
+    assert res["step_regularity"][0] > 0.8
+
+
+def test_flat_window_is_gated(spark):
+    flat = [1.0 + 1e-4 * (i % 2) for i in range(300)]
+    df = spark.createDataFrame([(1, flat, 3.0)], "id int, y array<double>, window_size double")
+    spec = df.select("id", "window_size", FE.spectral_udf(P)(F.col("y")).alias("s"))
+    row = spec.select(*FE.axis_features(F.col("s"), F.col("window_size"), P, "y")).first()
+    assert row["y_steps"] == 0 and row["y_cadence"] == 0.0
+    assert row["y_avg_step_duration"] is None and row["y_step_regularity"] is None
