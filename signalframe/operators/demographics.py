@@ -102,8 +102,15 @@ def one_row_per_person(rows: DataFrame) -> DataFrame:
 
 
 def build_demographics(profiles_v1: DataFrame, ms_enrollment: DataFrame, ms_profiles: DataFrame,
-                       baseline_survey: DataFrame) -> DataFrame:
-    return one_row_per_person(cleaned_sources(profiles_v1, ms_enrollment, ms_profiles, baseline_survey))
+                       baseline_survey: DataFrame, drop_double_class: bool = False) -> DataFrame:
+    """One cleaned row per person.  ``drop_double_class`` removes persons whose sources report two
+    or more different classes (off by default: the oldest row is kept for them too)."""
+    cleaned = cleaned_sources(profiles_v1, ms_enrollment, ms_profiles, baseline_survey)
+    people = one_row_per_person(cleaned)
+    if drop_double_class:
+        doubles = double_class_people(cleaned).where("has_double_class").select("healthCode")
+        people = people.join(doubles, "healthCode", "left_anti")
+    return people
 
 
 def double_class_people(cleaned: DataFrame) -> DataFrame:

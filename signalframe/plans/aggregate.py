@@ -86,9 +86,13 @@ def aggregate_with_demographics(spark: SparkSession, tables_dir: str, params: Ga
 
 
 def aggregate_rows(rows: DataFrame, demographics: DataFrame, group: str = "healthCode",
-                   measures: Sequence[str] | None = None, params: GaitParams = DEFAULT) -> DataFrame:
+                   measures: Sequence[str] | None = None, params: GaitParams = DEFAULT,
+                   min_records: int | None = None) -> DataFrame:
     """Statistics of every window measure per (group, version, test type) with metadata and
-    demographics.  ``rows`` are labelled window rows (error and rest rows may be present)."""
+    demographics.  ``rows`` are labelled window rows (error and rest rows may be present).
+
+    ``min_records`` (per-person grouping only) keeps persons with at least that many recordings in
+    the group; off by default."""
     measures = list(measures) if measures is not None else G.feature_columns()
     keys = [group, "table_version", "test_type"]
     kept = cut_lineage(A.not_rest(rows))
@@ -100,7 +104,10 @@ def aggregate_rows(rows: DataFrame, demographics: DataFrame, group: str = "healt
                              phone_model(F.col("phoneInfo")).alias("phone_model"))
     else:
         meta = A.recording_metadata(kept, keys)
-    return with_metadata_and_demographics(stats, meta, demographics, keys)
+    out = with_metadata_and_demographics(stats, meta, demographics, keys)
+    if min_records is not None and group == "healthCode":
+        out = out.where(F.col("nrecords") >= F.lit(min_records))
+    return out
 
 
 def aggregate_gait_features(spark: SparkSession, tables_dir: str, group: str = "healthCode",

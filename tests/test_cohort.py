@@ -168,3 +168,18 @@ def test_caliper_match_by_islands_equals_counts(spark):
     a = sorted(tuple(r) for r in CO.caliper_match(df, 0.01).collect())
     b = sorted(tuple(r) for r in CO.caliper_match_by_islands(df, 0.01).collect())
     assert a == b
+
+
+def test_drop_double_class_option(spark):
+    from signalframe.operators import demographics as demo
+    from signalframe.sources.tables import StudyTables
+
+    from .conftest import scale_dir
+
+    t = StudyTables(spark, scale_dir("odd"))
+    args = (t.profiles_v1, t.ms_enrollment, t.ms_profiles, t.baseline_survey)
+    kept = {r["healthCode"] for r in demo.build_demographics(*args).collect()}
+    dropped = {r["healthCode"] for r in demo.build_demographics(*args, drop_double_class=True).collect()}
+    doubles = {r["healthCode"] for r in demo.double_class_people(demo.cleaned_sources(*args))
+               .where("has_double_class").collect()}
+    assert dropped == kept - doubles
