@@ -25,9 +25,12 @@ PREDICTION_SCHEMA = "healthCode string, probability double, prediction int"
 KEY_COLS = ("healthCode", "table_version", "split", "class", "target")
 
 
-def modelling_table(spark: SparkSession, tables_dir: str, passive: bool = False) -> tuple[DataFrame, list[str]]:
-    """(model matrix with known target, feature list), materialised once."""
-    table, features = AG.model_matrix_of(AG.per_person_measures(spark, tables_dir), passive)
+def modelling_table(spark: SparkSession, tables_dir: str, passive: bool = False,
+                    people: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """(model matrix with known target, feature list), materialised once.  ``people`` is the
+    per-person table when the caller already has it."""
+    people = people if people is not None else AG.per_person_measures(spark, tables_dir)
+    table, features = AG.model_matrix_of(people, passive)
     return cut_lineage(table.where(F.col("target").isNotNull())), features
 
 
@@ -94,11 +97,11 @@ def score_passive_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     The passive table is projected onto the training feature list (a missing feature is an error)
     and imputed with the training medians.
     """
-    table, features = modelling_table(spark, tables_dir)
+    people = cut_lineage(AG.per_person_measures(spark, tables_dir))
+    table, features = modelling_table(spark, tables_dir, people=people)
     train = table.where(F.col("split") == MD.TRAIN)
     schema = "healthCode string, class string, probability double, prediction int"
     medians = MD.train_medians(table, features)
-    people = AG.per_person_measures(spark, tables_dir)
     passive, _ = AG.model_matrix_of(people, passive=True, feature_list=features)
     if train.limit(1).count() == 0:
         return _empty(spark, schema)
