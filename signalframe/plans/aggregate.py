@@ -129,6 +129,13 @@ def aggregate_gait_features(spark: SparkSession, tables_dir: str, group: str = "
     return spark.read.parquet(path)
 
 
+def aggregate_gait_features_by_record(spark: SparkSession, tables_dir: str,
+                                      output_path: str | None = None, params: GaitParams = DEFAULT) -> DataFrame:
+    """Whole aggregation job per recording: statistics of every window measure per recording,
+    version and test type, with the recording's metadata and the person's demographics."""
+    return aggregate_gait_features(spark, tables_dir, group="recordId", output_path=output_path, params=params)
+
+
 # ----------------------------------------------------------------------------------------------
 # cohort
 
