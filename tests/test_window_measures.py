@@ -110,3 +110,15 @@ def test_flat_window_is_gated(spark):
     row = spec.select(*FE.axis_features(F.col("s"), F.col("window_size"), P, "y")).first()
     assert row["y_steps"] == 0 and row["y_cadence"] == 0.0
     assert row["y_avg_step_duration"] is None and row["y_step_regularity"] is None
+
+
+def test_butterworth_coefficients():
+    from signalframe.operators.series import butter_lowpass
+
+    # standard digital Butterworth designs (bilinear transform): order 2 at 2/50, order 4 at 5/50
+    b, a = butter_lowpass(2, 2.0, 100.0)
+    assert b == pytest.approx([0.00362168, 0.00724336, 0.00362168], abs=1e-8)
+    assert a == pytest.approx([1.0, -1.82269493, 0.83718165], abs=1e-8)
+    b, a = butter_lowpass(4, 5.0, 100.0)
+    assert b == pytest.approx([0.0004166, 0.0016664, 0.0024996, 0.0016664, 0.0004166], abs=1e-7)
+    assert a == pytest.approx([1.0, -3.18063855, 3.86119435, -2.11215536, 0.43826514], abs=1e-8)
