@@ -325,7 +325,8 @@ def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEF
     for jobs that use window bounds and labels but not the gait measures.
     """
     parsed = catalogued_files(t, catalogue, params, num_partitions)
-    errors = series_errors(catalogue, parsed)
+    # one row per catalogue row, read by the usable-file filter and by the error rows: written once
+    errors = cut_lineage(series_errors(catalogue, parsed))
     usable = errors.where(F.col("error_type").isNull()).select("file_handle_id").distinct()
     ok = parsed.where(F.col("file_error").isNull()).join(usable, "file_handle_id", "left_semi")
     grid = S.resample_grid(samples_of(M.sensor_series(ok, params)), params)
