@@ -56,12 +56,13 @@ def intake_rows(rows: DataFrame) -> DataFrame:
                        file_count().alias("file_count"))
 
 
-def ingest_catalogue(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
-                     files_per_batch: int = 1, file_pattern: str | None = None) -> DataFrame:
-    """Drain the catalogue files now in ``source_dir`` into ``output_path`` and return the table.
+def start_intake(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
+                 files_per_batch: int = 1, file_pattern: str | None = None,
+                 every: str | None = None):
+    """Start the intake stream and return the running query.
 
-    ``file_pattern`` restricts the stream to matching file names.  Safe to call again after a stop
-    (or with new files): progress and the seen recordIds live in ``checkpoint_path``.
+    ``every`` (e.g. ``"5 minutes"``) keeps it running with a micro-batch at that interval; without it
+    the stream drains the files present now and stops.
     """
     reader = (spark.readStream.schema(catalogue_schema())
               .option("maxFilesPerTrigger", files_per_batch)
@@ -69,11 +70,20 @@ def ingest_catalogue(spark: SparkSession, source_dir: str, output_path: str, che
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     stream = intake_rows(reader.parquet(source_dir).dropDuplicates(["recordId"]))
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", output_path)
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", output_path).option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def ingest_catalogue(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
+                     files_per_batch: int = 1, file_pattern: str | None = None) -> DataFrame:
+    """Drain the catalogue files now in ``source_dir`` into ``output_path`` and return the table.
+
+    ``file_pattern`` restricts the stream to matching file names.  Safe to call again after a stop
+    (or with new files): progress and the seen recordIds live in ``checkpoint_path``.
+    """
+    start_intake(spark, source_dir, output_path, checkpoint_path, files_per_batch, file_pattern).awaitTermination()
     return spark.read.schema(OUTPUT_SCHEMA).parquet(output_path)
 
 

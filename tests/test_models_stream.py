@@ -71,3 +71,21 @@ def test_stream_intake_survives_restarts(spark):
     for r in got:
         assert r["healthCode"] == first[r["recordId"]]["healthCode"]
         assert r["table_version"] == first[r["recordId"]]["sourceTable"]
+
+
+def test_running_intake_picks_up_new_files(spark):
+    rows = pq.read_table(os.path.join(scale_dir("sf0.01"), "walk_records.parquet")).to_pylist()
+    base = tempfile.mkdtemp(prefix="intake-run-")
+    src = os.path.join(base, "in")
+    os.makedirs(src)
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    _write_part(src, rows[:5], "part-0.parquet")
+    query = IN.start_intake(spark, src, out, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        _write_part(src, rows[3:], "part-1.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [r["recordId"] for r in spark.read.schema(IN.OUTPUT_SCHEMA).parquet(out).collect()]
+    assert len(got) == len(set(got)) == len({r["recordId"] for r in rows})
