@@ -127,7 +127,10 @@ def duration_gate(spark: SparkSession, tables_dir: str, params: GaitParams = DEF
 def series_errors(catalogue: DataFrame, parsed: DataFrame) -> DataFrame:
     """Error text per catalogue row: missing file first, then the file's own first error."""
     status = M.file_status(parsed)
-    j = catalogue.join(status, "file_handle_id", "left")
+    # only found files have a status to look up; the rest (null or unknown handles) skip the join
+    found = catalogue.where(F.col("file_found")).join(status, "file_handle_id", "left")
+    missing = catalogue.where(~F.col("file_found")).withColumn("file_error", F.lit(None).cast("string"))
+    j = found.unionByName(missing)
     err = F.when(~F.col("file_found"), F.lit(M.ERR_NO_FILE)).otherwise(F.col("file_error"))
     return j.withColumn("error_type", err)
 

@@ -88,12 +88,16 @@ def standard_catalogue(walk_records: DataFrame, motion_files: DataFrame,
     picked = long.where(chosen | unknown).withColumn("table_version", version)
     test_type = F.when(F.col("file_column").contains("rest") | F.col("file_column").contains("balance"),
                        F.lit("balance")).otherwise(F.lit("walking"))
-    # file handles are unique in motion_files, so the lookup cannot multiply rows
+    # file handles are unique in motion_files, so the lookup cannot multiply rows; rows without a
+    # handle skip the join (in a shuffle all null keys would meet in one task)
     handles = motion_files.select(F.col("file_handle_id").alias("_h"))
-    found = picked.join(handles, picked["file_handle_id"] == handles["_h"], "left")
-    return found.select("recordId", "healthCode", "appVersion", "phoneInfo", "createdOn", "table_version",
-                        "file_column", test_type.alias("test_type"), "file_handle_id",
-                        F.col("_h").isNotNull().alias("file_found"))
+    with_handle = picked.where(F.col("file_handle_id").isNotNull())
+    found = with_handle.join(handles, with_handle["file_handle_id"] == handles["_h"], "left").withColumn(
+        "file_found", F.col("_h").isNotNull())
+    missing = picked.where(F.col("file_handle_id").isNull()).withColumn("file_found", F.lit(False))
+    cols = ["recordId", "healthCode", "appVersion", "phoneInfo", "createdOn", "table_version", "file_column",
+            test_type.alias("test_type"), "file_handle_id", "file_found"]
+    return found.select(*cols).unionByName(missing.select(*cols))
 
 
 def new_records(catalogue: DataFrame, previous: DataFrame) -> DataFrame:
