@@ -135,42 +135,46 @@ def folded_train(spark: SparkSession, tables_dir: str, k: int = 10):
     return folded, features
 
 
+def search_family(kind: str, settings: list[dict], data: DataFrame, features: Sequence[str],
+                  k: int) -> list[tuple]:
+    """Rows ``(model, setting, fold, fold_auc, best, test_auc)`` of one model family's grid."""
+    train = data.where(F.col("split") == MD.TRAIN)
+    test = data.where(F.col("split") == MD.TEST)
+
+    def run(params):
+        return MD.cross_validated_auc(kind, train, features, list(range(k)), **dict(params))
+
+    # settings run side by side, each with its folds in parallel: the fits are small, so keeping
+    # several Spark jobs in flight hides the per-job driver overhead
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        all_aucs = list(pool.map(run, settings))
+    results = []
+    for params, aucs in zip(settings, all_aucs):
+        vals = [a for _, a in aucs if a is not None]
+        results.append((params, aucs, sum(vals) / len(vals) if vals else None))
+    best_i = None
+    for i, (_, _, mean) in enumerate(results):
+        if mean is not None and (best_i is None or mean > results[best_i][2]):
+            best_i = i
+    test_auc = None
+    if best_i is not None and test.limit(1).count() > 0:
+        model = MD.fit(kind, train, features, **dict(results[best_i][0]))
+        test_auc = MD.auc_of(MD.scored(model, test, features))
+    return [(kind, setting_text(params), int(fold), auc, i == best_i, test_auc if i == best_i else None)
+            for i, (params, aucs, _) in enumerate(results) for fold, auc in aucs]
+
+
 def grid_search_cv(spark: SparkSession, tables_dir: str, k: int = 10,
                    grids: dict[str, list[dict]] | None = None) -> DataFrame:
     """Per model family and setting: AUC on each of ``k`` stratified folds of the training persons;
     the best setting (highest mean fold AUC, first in grid order on ties) is refit on all training
-    persons and scored on the test persons."""
+    persons and scored on the test persons.  Families are searched side by side."""
     grids = grids or GRIDS
     folded, features = folded_train(spark, tables_dir, k)
-    out = []
-    for kind, settings in grids.items():
-        data = folded[kind in SCALED]
-        train = data.where(F.col("split") == MD.TRAIN)
-        test = data.where(F.col("split") == MD.TEST)
-        results = []
-
-        def run(params, kind=kind, train=train):
-            return MD.cross_validated_auc(kind, train, features, list(range(k)), **dict(params))
-
-        # settings run side by side, each with its folds in parallel: the fits are small, so
-        # keeping several Spark jobs in flight hides the per-job driver overhead
-        with ThreadPoolExecutor(max_workers=len(settings)) as pool:
-            all_aucs = list(pool.map(run, settings))
-        for params, aucs in zip(settings, all_aucs):
-            vals = [a for _, a in aucs if a is not None]
-            results.append((params, aucs, sum(vals) / len(vals) if vals else None))
-        best_i = None
-        for i, (_, _, mean) in enumerate(results):
-            if mean is not None and (best_i is None or mean > results[best_i][2]):
-                best_i = i
-        test_auc = None
-        if best_i is not None and test.limit(1).count() > 0:
-            model = MD.fit(kind, train, features, **dict(results[best_i][0]))
-            test_auc = MD.auc_of(MD.scored(model, test, features))
-        for i, (params, aucs, _) in enumerate(results):
-            for fold, auc in aucs:
-                out.append((kind, setting_text(params), int(fold), auc, i == best_i,
-                            test_auc if i == best_i else None))
+    with ThreadPoolExecutor(max_workers=len(grids)) as pool:
+        parts = list(pool.map(lambda item: search_family(item[0], item[1], folded[item[0] in SCALED],
+                                                         features, k), grids.items()))
+    out = [row for part in parts for row in part]
     schema = "model string, setting string, fold int, fold_auc double, best boolean, test_auc double"
     return spark.createDataFrame(out, schema)
 
