@@ -40,9 +40,9 @@ def stats(values):
     return v.median(), std, v.quantile(0.75) - v.quantile(0.25)
 
 
-@pytest.fixture(scope="module")
-def window_rows(spark):
-    tables = scale_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def window_rows(spark, request):
+    tables = scale_dir(request.param)
     rows = G.window_rows_with_errors(spark, tables).toPandas()
     meta = spark.read.parquet(f"{tables}/walk_records.parquet").select("recordId", "phoneInfo", "appVersion") \
         .dropDuplicates(["recordId"]).toPandas()
@@ -124,11 +124,18 @@ def test_cohort_queries_from_person_table(spark):
     pos["age_group"] = [None if pd.isna(a) else 1 if a <= q[0] else 2 if a <= q[1] else 3 if a <= q[2] else 4
                         for a in pos["age"]]
     assert box["n"].sum() == len(pos)
-    for row in box.itertuples():
-        g = pos[(pos["age_group"].astype(object).where(pos["age_group"].notna(), None) == row.age_group)
-                & (pos["gender"].astype(object).where(pos["gender"].notna(), None) == row.gender)
-                & (pos["class"].astype(object).where(pos["class"].notna(), None) == row._3)]
-        if len(g) == row.n:
-            v = g["median_rotation_omega"]
-            assert row.median == pytest.approx(v.median())
-            assert row.max == pytest.approx(v.max())
+    pos["_a"] = pos["age_group"].fillna(-1).astype(int)
+    pos["_g"] = pos["gender"].fillna("<null>")
+    pos["_c"] = pos["class"].fillna("<null>")
+    expected = {}
+    for key, grp in pos.groupby(["_a", "_g", "_c"]):
+        v = grp["median_rotation_omega"]
+        expected[key] = (len(v), v.min(), v.quantile(0.25), v.median(), v.quantile(0.75), v.max())
+    assert len(box) == len(expected)
+    for row in box.to_dict("records"):
+        age_group = -1 if row["age_group"] is None or pd.isna(row["age_group"]) else int(row["age_group"])
+        key = (age_group, row["gender"] or "<null>", row["class"] or "<null>")
+        n, lo, q1, med, q3, hi = expected[key]
+        assert row["n"] == n
+        got = (row["min"], row["q25"], row["median"], row["q75"], row["max"])
+        assert got == pytest.approx((lo, q1, med, q3, hi))
