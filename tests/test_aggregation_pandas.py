@@ -49,17 +49,20 @@ def window_rows(spark, request):
     return rows.merge(meta, on="recordId", how="left"), tables
 
 
-def test_person_window_aggregates(spark, window_rows):
+@pytest.mark.parametrize("by", ["healthCode", "recordId"])
+def test_window_aggregates(spark, window_rows, by):
     rows, tables = window_rows
+    keys = [by, "table_version", "test_type"]
+    query = AG.person_window_aggregates if by == "healthCode" else AG.record_window_aggregates
     kept = rows[rows["gait_segment"] != "rest"]
     walk = kept[(kept["gait_segment"] == "walk") & (kept["window_size"] >= 5)]
     rot = kept[kept["gait_segment"] == "rotation"]
-    got = AG.person_window_aggregates(spark, tables).toPandas().set_index(KEYS)
-    expected_keys = set(map(tuple, walk[KEYS].values)) | set(map(tuple, rot[KEYS].values))
+    got = query(spark, tables).toPandas().set_index(keys)
+    expected_keys = set(map(tuple, walk[keys].values)) | set(map(tuple, rot[keys].values))
     assert set(got.index) == expected_keys
     for key in expected_keys:
-        w = walk[(walk[KEYS] == pd.Series(key, index=KEYS)).all(axis=1)]
-        r = rot[(rot[KEYS] == pd.Series(key, index=KEYS)).all(axis=1)]
+        w = walk[(walk[keys] == pd.Series(key, index=keys)).all(axis=1)]
+        r = rot[(rot[keys] == pd.Series(key, index=keys)).all(axis=1)]
         m, s, i = stats(w["window_size"])
         assert _close(got.loc[key, "median_window_size"], m)
         assert _close(got.loc[key, "std_window_size"], s)
