@@ -142,3 +142,30 @@ def test_cohort_queries_from_person_table(spark):
         assert row["n"] == n
         got = (row["min"], row["q25"], row["median"], row["q75"], row["max"])
         assert got == pytest.approx((lo, q1, med, q3, hi))
+
+
+def test_impute_and_scale_cohort(spark):
+    from signalframe.plans import models as M
+
+    tables = scale_dir("sf0.1")
+    people = AG.aggregate_with_demographics(spark, tables).toPandas()
+    split = D.hash_split(spark, tables).toPandas().set_index("healthCode")["split"]
+    cohort = people[(people["test_type"] == "walking") & (people["age"] > 0)
+                    & (people["table_version"] != "STUDY_PASSIVE") & (people["class"] != "MS")].copy()
+    cohort["split"] = [split.get(h, "train") for h in cohort["healthCode"]]
+    cols = ["median_window_size", "median_rotation_omega", "age"]
+    train = cohort[cohort["split"] == "train"]
+    med = {c: train[c].median() for c in cols}
+    got = M.median_impute(spark, tables).toPandas()
+    assert len(got) == len(cohort)
+    filled = cohort.copy()
+    for c in cols:
+        filled[c] = filled[c].fillna(med[c])
+    exp = sorted(map(tuple, filled[["healthCode", *cols]].round(9).values.tolist()))
+    assert sorted(map(tuple, got[["healthCode", *cols]].round(9).values.tolist())) == exp
+    scaled = M.minmax_scale(spark, tables).toPandas()
+    tr = filled[filled["split"] == "train"]
+    for c in cols:
+        lo, hi = tr[c].min(), tr[c].max()
+        want = sorted(0.5 if hi == lo else (v - lo) / (hi - lo) for v in filled[c])
+        assert sorted(scaled[c]) == pytest.approx(want)
