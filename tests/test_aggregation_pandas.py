@@ -169,3 +169,27 @@ def test_impute_and_scale_cohort(spark):
         lo, hi = tr[c].min(), tr[c].max()
         want = sorted(0.5 if hi == lo else (v - lo) / (hi - lo) for v in filled[c])
         assert sorted(scaled[c]) == pytest.approx(want)
+
+
+def test_balance_table_continuous_rows(spark):
+    from signalframe.functions import stats as ST
+    from signalframe.plans import cohort as CH
+
+    tables = scale_dir("sf0.1")
+    people = AG.aggregate_with_demographics(spark, tables).toPandas()
+    rows = people[people["class"].isin(["PD", "control"])]
+    got = CH.cohort_balance_table(spark, tables).toPandas()
+    before = got[(got["view"] == "before") & got["level"].isna()].set_index("variable")
+    for var in ["age", "nrecords"]:
+        pd_v = rows.loc[rows["class"] == "PD", var].dropna().astype(float)
+        ct_v = rows.loc[rows["class"] == "control", var].dropna().astype(float)
+        assert before.loc[var, "pd_value"] == pytest.approx(pd_v.mean())
+        assert before.loc[var, "control_value"] == pytest.approx(ct_v.mean())
+        smd = abs(pd_v.mean() - ct_v.mean()) / math.sqrt((pd_v.var() + ct_v.var()) / 2)
+        assert before.loc[var, "smd"] == pytest.approx(smd)
+        p = ST.anova_two_groups_p(len(pd_v), pd_v.mean(), pd_v.var(), len(ct_v), ct_v.mean(), ct_v.var())
+        assert before.loc[var, "p_value"] == pytest.approx(p)
+    gender = got[(got["view"] == "before") & (got["variable"] == "gender")].set_index("level")
+    for level, grp in rows.groupby("gender"):
+        assert gender.loc[level, "pd_value"] == (grp["class"] == "PD").sum()
+        assert gender.loc[level, "control_value"] == (grp["class"] == "control").sum()
