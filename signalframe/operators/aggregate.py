@@ -2,7 +2,7 @@
 
 Walking windows (label 'walk', at least 5 s long) and turning windows (label 'rotation') are
 summarised separately: median, sample standard deviation and interquartile range of every measure,
-named ``{median|std|iqr}_{column}``.  Both parts are full-outer-joined on the group key.
+named ``{median|std|iqr}_{column}``; a group appears when either part has rows.
 
 The quantiles are exact (see ``operators.quantiles``) and stay distributed when one person holds a
 large share of all windows: values are exploded to a long table keyed by (group, column) and each
@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.columns import nan_to_null, phone_model
-from signalframe.operators.quantiles import grouped_quantiles_long, grouped_mode, to_long
+from signalframe.operators.quantiles import grouped_quantiles_long, grouped_mode
 
-STAT_NAMES = ("median", "std", "iqr")
 # always-present helper column: every group of the input keeps a row in the long table
 _PRESENT = "__rows__"
 
@@ -29,33 +28,6 @@ def not_rest(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("gait_segment").eqNullSafe(F.lit("rest")))
 
 
-def walk_part(rows: DataFrame, min_window_s: float = 5.0) -> DataFrame:
-    return rows.where((F.col("gait_segment") == "walk") & (F.col("window_size") >= F.lit(min_window_s)))
-
-
-def rotation_part(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("gait_segment") == "rotation")
-
-
-def summary_stats(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                  accuracy: int = 10000) -> DataFrame:
-    """One row per group: ``median_c``, ``std_c``, ``iqr_c`` for every listed column.
-
-    A group whose values of a column are all null gets nulls for that column.
-    """
-    keys = list(keys)
-    src = rows.withColumn(_PRESENT, F.lit(1.0))
-    long = to_long(src, keys, [*columns, _PRESENT])
-    stats = grouped_quantiles_long(long, keys + ["column"], (0.25, 0.5, 0.75), accuracy=accuracy)
-    aggs: list[Column] = []
-    for c in columns:
-        is_c = F.col("column") == F.lit(c)
-        aggs += [F.max(F.when(is_c, F.col("q1"))).alias(f"median_{c}"),
-                 F.max(F.when(is_c, F.col("std"))).alias(f"std_{c}"),
-                 F.max(F.when(is_c, F.col("q2") - F.col("q0"))).alias(f"iqr_{c}")]
-    return stats.groupBy(*keys).agg(*aggs)
-
-
 def window_statistics(rows: DataFrame, keys: Sequence[str], walk_columns: Sequence[str],
                       rotation_columns: Sequence[str] = ("rotation_omega",),
                       min_window_s: float = 5.0) -> DataFrame:

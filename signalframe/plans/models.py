@@ -22,7 +22,6 @@ from signalframe.plans import demographics as D
 from signalframe.storage import cut_lineage
 
 PREDICTION_SCHEMA = "healthCode string, probability double, prediction int"
-KEY_COLS = ("healthCode", "table_version", "split", "class", "target")
 
 
 def modelling_table(spark: SparkSession, tables_dir: str, passive: bool = False,
