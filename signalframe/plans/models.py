@@ -189,20 +189,35 @@ def learning_curve(spark: SparkSession, tables_dir: str, k: int = 10, kind: str
     pos = (md5_prefix_int(F.concat(F.col("healthCode"), F.lit("curve"))) % 1000) / 1000.0
     data = cut_lineage(data.withColumn("_u", pos))
     fractions = [round(step / 10.0, 1) for step in range(1, 11)]
+    # sizes and class counts of every (fraction, fold) training part from one aggregate
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("target").alias("pos")]
+    for i, frac in enumerate(fractions):
+        below = F.col("_u") < F.lit(frac)
+        aggs += [F.sum(F.when(below, 1).otherwise(0)).alias(f"n{i}"),
+                 F.sum(F.when(below, F.col("target")).otherwise(0)).alias(f"p{i}")]
+    per_fold = {r["fold"]: r for r in data.groupBy("fold").agg(*aggs).collect()}
+
+    def part(i: int, f: int) -> tuple[int, int]:
+        n = sum(r[f"n{i}"] for g, r in per_fold.items() if g != f)
+        p = sum(r[f"p{i}"] for g, r in per_fold.items() if g != f)
+        return n, p
 
     def one(task):
-        frac, f = task
-        fit_rows = data.where((F.col("fold") != f) & (F.col("_u") < F.lit(frac)))
-        held = data.where(F.col("fold") == f)
-        n = fit_rows.count()
-        if n == 0 or held.limit(1).count() == 0:
+        i, f = task
+        frac = fractions[i]
+        n, pos = part(i, f)
+        held = per_fold.get(f)
+        if n == 0 or held is None:
             return frac, n, None, None
+        fit_rows = data.where((F.col("fold") != f) & (F.col("_u") < F.lit(frac)))
         model = MD.fit(kind, fit_rows, features)
-        return (frac, n, MD.auc_of(MD.scored(model, fit_rows, features)),
-                MD.auc_of(MD.scored(model, held, features)))
+        train_classes = int(pos > 0) + int(pos < n)
+        held_classes = int(held["pos"] > 0) + int(held["pos"] < held["n"])
+        return (frac, n, MD.auc_of(MD.scored(model, fit_rows, features), classes=train_classes),
+                MD.auc_of(MD.scored(model, data.where(F.col("fold") == f), features), classes=held_classes))
 
     with ThreadPoolExecutor(max_workers=8) as pool:
-        results = list(pool.map(one, [(frac, f) for frac in fractions for f in range(k)]))
+        results = list(pool.map(one, [(i, f) for i in range(len(fractions)) for f in range(k)]))
     out = []
     for frac in fractions:
         mine = [r for r in results if r[0] == frac]
