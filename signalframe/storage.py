@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "signalframe.output.dir"
 
+#: Run folder of each Spark application, made on first use.
+_RUN_DIRS: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints.
@@ -77,3 +81,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint (shared folder), for plans reused by several later steps."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new path below this application's own run folder in the shared folder, never used before."""
+    app = spark.sparkContext.applicationId
+    if app not in _RUN_DIRS:
+        _RUN_DIRS[app] = table_path(spark, f"run-{uuid.uuid4().hex}")
+    return f"{_RUN_DIRS[app]}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spool(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table of the run folder and read that table.
+
+    For results that several later steps use: unlike a checkpoint, each step reads only the columns
+    it needs, and a lost executor costs a re-read instead of a recomputation. The tables stay until
+    ``remove_run_tables``.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_run_tables(spark: SparkSession) -> None:
+    """Delete this application's run folder; DataFrames that still read from it stop working."""
+    folder = _RUN_DIRS.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
