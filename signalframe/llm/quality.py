@@ -200,3 +200,14 @@ def scored(docs: DataFrame, model: QualityModel | None) -> DataFrame:
             yield pa.record_batch([*[batch[c] for c in names], *map(pa.array, found.values())], names=[*names, *found])
 
     return docs.select(*names).mapInArrow(judge, T.StructType([*own, *[T.StructField(c, k) for c, k in RESULTS.items()]]))
+
+
+def passed(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The rows of ``docs`` whose text is kept, columns unchanged."""
+    ensure_on_workers(docs.sparkSession)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(measures(batch["text"], model)["kept"]))
+
+    return docs.mapInArrow(select, docs.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm import mixing, quality, secrets, warc
+from signalframe.llm import jaccard, mixing, pieces, quality, secrets, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -39,3 +39,13 @@ def found_secrets(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(r.kind) for r in secrets.BASE_RULES],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of every document: texts whose three-word shingles overlap by 90 % are linked."""
+    return jaccard.near_duplicates(_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document, decoded again to check them."""
+    return pieces.encoded(_table(spark, tables, "documents").select("doc_id", "text"), pieces.read_model())
