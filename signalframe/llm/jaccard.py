@@ -33,6 +33,8 @@ PERCENT = 90
 #: The order knows at most this many frequent shingles; others count as rare, which costs time only.
 MOST_FREQUENT = 1 << 16
 _CLASS_BITS = 20
+#: Parity sketch of a set, in 64-bit words; bits that name the documents to read again.
+_SKETCH_WORDS, _NAME_BITS = 16, 1 << 23
 _ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
 
@@ -95,29 +97,48 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def signatures(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(doc_id, n, signature, prefix): size and fingerprint of each set, and its prefix in the first order."""
+    """(doc_id, n, signature, sketch, prefix): size and fingerprint of each set, and its prefix in the first order.
+
+    The sketch has one bit per range of hashes, set when the range holds an odd number of shingles, so
+    two sketches never differ in more bits than their sets do in shingles.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, marks, prefixes = [], [], []
+            n, marks, sketches, prefixes = [], [], [], []
             for hashes, first in hashed_sets(batch["text"], size):
                 keys = _keys(hashes, classes, 0)
                 for a, b in zip(first[:-1], first[1:]):
                     own = np.unique(hashes[a:b])
                     n.append(len(own))
+                    odd = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1
+                    sketches.append(np.packbits(odd.astype(bool)).view(np.uint64))
                     marks.append(own.sum().tobytes() + mix(own).sum().tobytes())
                     prefixes.append(np.unique(keys[a:b])[:prefix_length(len(own), percent)] if len(own) else own)
-            yield pa.record_batch([batch["doc_id"], pa.array(n, pa.int64()), pa.array(marks, pa.binary()), _lists(prefixes)],
-                                  names=["doc_id", "n", "signature", "prefix"])
+            yield pa.record_batch([batch["doc_id"], pa.array(n, pa.int64()), pa.array(marks, pa.binary()), _lists(sketches), _lists(prefixes)],
+                                  names=["doc_id", "n", "signature", "sketch", "prefix"])
+
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, signature binary, sketch array<long>, prefix array<long>")
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, signature binary, prefix array<long>")
 
+def full_sets(docs: DataFrame, ids: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
+    """(id, n, prefix, shingles): whole sets of the documents in ``ids`` (id), with their prefix in the second order.
 
-def full_sets(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(id, n, prefix, shingles): whole sets, with their prefix in the second order."""
+    The texts are not shuffled: a bitmap of fixed size over the ids tells each task which texts to
+    read; some others may come along.
+    """
+    place = (F.pmod("id", F.lit(_NAME_BITS)) + 1).alias("place")
+    parts = (ids.select(place).groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect())
+    bitmap = np.zeros((_NAME_BITS // 32768, 4096), np.uint8)
+    for part, bits in parts:
+        bitmap[part - 1] = np.frombuffer(bits, np.uint8)
+    bitmap = bitmap.reshape(-1)
 
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            name = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False) % _NAME_BITS
+            batch = batch.filter(pa.array((bitmap[name >> 3] >> (name & 7)) & 1 == 1))
             sets, prefixes = [], []
             for hashes, first in hashed_sets(batch["text"], size):
                 for a, b in zip(first[:-1], first[1:]):
@@ -136,14 +157,25 @@ def _can_link(n: Column, m: Column, i: Column, j: Column, percent: int) -> Colum
     return overlap * (100 + percent) >= (n + m) * percent
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that pass the second order's filter and whose sets are similar enough."""
-    left = sets.select(*[F.col(c).alias(f"_a_{c}") for c in sets.columns])
-    right = sets.select(*[F.col(c).alias(f"_b_{c}") for c in sets.columns])
+def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the facts (id, ...) of either end, named _a_... and _b_..."""
+    for end in "ab":
+        own = facts.select(*[F.col(c).alias(f"_{end}_{c}") for c in facts.columns])
+        pairs = pairs.join(own, F.col(end) == F.col(f"_{end}_id"))
+    return pairs
+
+
+def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough: first by sketch, then by the second order, then in full."""
+    both = F.col("_a_n") + F.col("_b_n")
+    apart = sum((F.bit_count(F.col("_a_sketch")[k].bitwiseXOR(F.col("_b_sketch")[k])) for k in range(_SKETCH_WORDS)), F.lit(0))
+    close = _with_both(pairs, signed.select(F.col("doc_id").alias("id"), "n", "sketch")).where(apart * (100 + percent) <= both * (100 - percent))
+    close = spool(close.select("a", "b").distinct(), "close-pairs")
+    ids = close.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = spool(full_sets(docs, ids, classes, size, percent), "sets")
     common = F.size(F.array_intersect("_a_shingles", "_b_shingles"))
-    return (pairs.join(left, F.col("a") == F.col("_a_id")).join(right, F.col("b") == F.col("_b_id"))
-            .where(F.arrays_overlap("_a_prefix", "_b_prefix"))
-            .where(common * (100 + percent) >= (F.col("_a_n") + F.col("_b_n")) * percent).select("a", "b"))
+    return spool(_with_both(close, sets).where(F.arrays_overlap("_a_prefix", "_b_prefix"))
+                 .where(common * (100 + percent) >= both * percent).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -161,9 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     shared = spool(chosen.join(hubs, "shingle"), "shared-shingles")
     may = _can_link(F.col("n"), F.col("hub.n"), F.col("place"), F.col("hub.place"), percent)
     first_pairs = shared.where(F.col("id") != F.col("hub.id")).where(may).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
-    needed = shared.select("id").distinct().withColumnRenamed("id", "doc_id")
-    sets = spool(full_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), classes, size, percent).dropDuplicates(["id"]), "sets")
-    links = spool(verified(first_pairs, sets, percent), "near-pairs")
+    links = verified(first_pairs, signed, docs, classes, size, percent)
 
     # classes that share a shingle and are not connected yet
     joined = components(links).withColumnRenamed("id", "_id")
@@ -177,7 +207,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     apart = (rest.join(small, "shingle").where("component <> _component and _n <= n")
              .where(_can_link(F.col("n"), F.col("_n"), F.col("place"), F.col("_place"), percent))
              .select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b")).distinct())
-    links = links.unionByName(verified(apart, sets, percent))
+    links = links.unionByName(verified(apart, signed, docs, classes, size, percent))
 
     groups = components(links).withColumnRenamed("id", "_id")
     classes_of = equal.join(groups, F.col("first") == F.col("_id"), "left").select("signature", F.coalesce("component", "first").alias("component"))
