@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm import jaccard, mixing, pieces, quality, secrets, warc
+from signalframe.llm import jaccard, mixing, pieces, quality, secrets, topk, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """SentencePiece ids of every document, decoded again to check them."""
     return pieces.encoded(_table(spark, tables, "documents").select("doc_id", "text"), pieces.read_model())
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return topk.top_products(_table(spark, tables, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
