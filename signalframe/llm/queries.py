@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm import jaccard, mixing, pieces, quality, secrets, topk, warc
+from signalframe.llm import jaccard, mixing, pieces, quality, secrets, tokenfiles, topk, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, number and checksum of the ids of every document, read back from the files."""
+    files = tokenfiles.write_tokens(_table(spark, tables, "documents"), tokenfiles.read_model())
+    return tokenfiles.read_tokens(files)
+
+
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Write all pages as WARC bundles and list the records read back from them."""
     index = warc.write_bundles(_table(spark, tables, "pages"))
