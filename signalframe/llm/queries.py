@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm import jaccard, mixing, pieces, quality, secrets, tokenfiles, topk, warc
+from signalframe.llm import jaccard, mixing, pieces, quality, repeats, secrets, tokenfiles, topk, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -18,6 +18,11 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return tokenfiles.read_tokens(files)
 
 
+def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document keeps once passages of earlier documents are removed."""
+    return repeats.without_repeats(_table(spark, tables, "documents")).drop("kept")
+
+
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Write all pages as WARC bundles and list the records read back from them."""
     index = warc.write_bundles(_table(spark, tables, "pages"))
