@@ -2,7 +2,7 @@
 
 Every window of ``LENGTH`` bytes is assigned to the smallest hashed k-mer within it, so equal windows meet
 wherever they stand. Neighbouring windows with the same k-mer form a segment, and segments travel to the
-bucket of their k-mer. Copies of a whole segment are settled first, within each task and then within the
+bucket of their k-mer, first as hashes, then, where several documents share the k-mer, as text. Copies of a whole segment are settled first, within each task and then within the
 bucket, so a passage in a third of all documents costs a bucket one row per task.
 
 Segments that differ but share a k-mer go into the bucket's index: a Burrows-Wheeler transform kept as
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.words import PrefixHash, mix, text_buffer
 from signalframe.runtime import ensure_on_workers
+from signalframe.storage import spool
 
 LENGTH, KMER = 50, 20
 #: Text handled at once in a task, and text per bucket.
@@ -89,53 +90,117 @@ def _marks(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: int)
         yield int(group[order[a]]), zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(table[:, a:b].T).tobytes())
 
 
-def pack_segments(docs: DataFrame, buckets: int) -> DataFrame:
-    """Segments of all texts by bucket; ranges already settled travel as rows of negative buckets."""
-
-    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Texts in parts of bounded size; a longer text is cut with an overlap that keeps every window whole."""
-        data, offsets = text_buffer(batch["text"])
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        cuts, own, first = [], [], []
-        for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-            for at in range(a, max(b - LENGTH + 1, a + 1), PART_BYTES):
-                cuts.append((at, min(b, at + PART_BYTES + LENGTH - 1)))
-                own.append(ids[i])
-                first.append(at - a)
-        at = 0
-        while at < len(cuts):
-            to, size = at, 0
-            while to < len(cuts) and (to == at or size + cuts[to][1] - cuts[to][0] <= PART_BYTES):
-                size += cuts[to][1] - cuts[to][0]
-                to += 1
-            parts = [data[a:b] for a, b in cuts[at:to]]
-            yield np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.array(own[at:to], np.int64), np.array(first[at:to], np.int64)
-            at = to
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(texts: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts in parts of bounded size; a longer text is cut with an overlap that keeps every window whole."""
+    data, offsets = text_buffer(texts)
+    cuts, own, first = [], [], []
+    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+        for at in range(a, max(b - LENGTH + 1, a + 1), PART_BYTES):
+            cuts.append((at, min(b, at + PART_BYTES + LENGTH - 1)))
+            own.append(ids[i])
+            first.append(at - a)
+    at = 0
+    while at < len(cuts):
+        to, size = at, 0
+        while to < len(cuts) and (to == at or size + cuts[to][1] - cuts[to][0] <= PART_BYTES):
+            size += cuts[to][1] - cuts[to][0]
+            to += 1
+        parts = [data[a:b] for a, b in cuts[at:to]]
+        yield np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.array(own[at:to], np.int64), np.array(first[at:to], np.int64)
+        at = to
+
+
+def _packed(rows: list[tuple], names: list[str]) -> pa.Table:
+    kinds = {"bucket": pa.int64(), "late": pa.bool_()}
+    return pa.table([pa.array([r[i] for r in rows], kinds.get(n, pa.binary())) for i, n in enumerate(names)], names=names)
+
+
+def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by bucket of the k-mer, where each bucket starts in it, and the bucket of each row."""
+    bucket = ((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order)), bucket[order]
+
+
+def shared_segments(docs: DataFrame, buckets: int) -> DataFrame:
+    """Per group of documents, the segments whose k-mer several documents hold, and ranges already settled.
+
+    Only hashes travel here, six bytes and a place for each segment; texts follow for shared ones alone.
+    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(1)
         for batch in batches:
-            for data, edges, ids, first in pieces(batch):
+            for data, edges, ids, first in _pieces(batch["text"], batch["doc_id"].to_numpy(zero_copy_only=False)):
                 starts, ends, kmers, prefix = segments(data, edges)
-                if prefix is None or not len(starts):
+                if not len(starts):
                     continue
                 text = np.searchsorted(edges, starts, side="right") - 1
                 doc, place = ids[text], starts - edges[text] + first[text]
                 number, least = _first_of(prefix.of(starts, ends), doc)
                 mine = doc == least[number]
-                late = ~mine
-                rows = [(-1 - g, m, b"") for g, m in _marks(doc[late], place[late], (place + ends - starts)[late], buckets)]
-                bucket = (prefix.of(kmers[mine], kmers[mine] + KMER) >> np.uint64(20)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                starts, sizes, kmers, doc, place = (x[mine][order] for x in (starts, ends - starts, kmers, doc, place))
-                cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order))
+                rows = [(-1 - g, m) for g, m in _marks(doc[~mine], place[~mine], (place + ends - starts)[~mine], buckets)]
+                hashes = prefix.of(kmers[mine], kmers[mine] + KMER)
+                order, cuts, bucket = _by_bucket(hashes, buckets)
+                short = np.ascontiguousarray(hashes[order].view(np.uint8).reshape(-1, 8)[:, :6])
+                doc, place = doc[mine][order], place[mine][order]
                 for a, b in zip(cuts[:-1], cuts[1:]):
-                    facts = (sizes[a:b].astype(np.uint8).tobytes() + (kmers - starts)[a:b].astype(np.uint8).tobytes()
-                             + np.diff(doc[a:b], prepend=0).tobytes() + np.diff(place[a:b], prepend=0).tobytes())
-                    rows.append((int(bucket[order[a]]), press.compress(facts), press.compress(data[ragged(starts[a:b], sizes[a:b])])))
-                yield pa.record_batch([list(c) for c in zip(*rows)], schema=pa.schema([("bucket", pa.int64()), ("facts", pa.binary()), ("texts", pa.binary())]))
+                    rows.append((bucket[a], press.compress(np.diff(doc[a:b], prepend=0).tobytes() + np.diff(place[a:b], prepend=0).tobytes() + short[a:b].tobytes())))
+                yield from _packed(rows, ["bucket", "marks"]).to_batches()
 
-    return docs.where("doc_id is not null and octet_length(text) >= " + str(LENGTH)).select("doc_id", "text").mapInArrow(pack, _PACK)
+    def share(table: pa.Table) -> pa.Table:
+        bucket, packs, unpack = table["bucket"][0].as_py(), table["marks"].to_pylist(), zstandard.ZstdDecompressor()
+        if bucket < 0:
+            return _packed([(-1 - bucket, True, m) for m in packs], ["bucket", "late", "marks"])
+        docs, places, hashes = [], [], []
+        for f in map(unpack.decompress, packs):
+            n = len(f) // 22
+            docs.append(np.cumsum(np.frombuffer(f, np.int64, n)))
+            places.append(np.cumsum(np.frombuffer(f, np.int64, n, 8 * n)))
+            own = np.zeros((n, 8), np.uint8)
+            own[:, :6] = np.frombuffer(f, np.uint8, 6 * n, 16 * n).reshape(n, 6)
+            hashes.append(own.view(np.uint64)[:, 0])
+        docs, places = np.concatenate(docs), np.concatenate(places)
+        number, least = _first_of(np.concatenate(hashes), docs)
+        several = np.zeros(len(least), bool)
+        several[number[docs != least[number]]] = True
+        keep = several[number]
+        return _packed([(g, False, m) for g, m in _marks(docs[keep], places[keep], places[keep], buckets)], ["bucket", "late", "marks"])
+
+    named = docs.where(f"doc_id is not null and octet_length(text) >= {LENGTH}").select("doc_id", "text").mapInArrow(name, _MARKS)
+    return spool(named.groupBy("bucket").applyInArrow(share, "bucket long, late boolean, marks binary"), "shared-segments")
+
+
+def _unpacked(marks: pa.Table) -> np.ndarray:
+    unpack = zstandard.ZstdDecompressor()
+    table = np.concatenate([np.zeros((0, 3), np.int64), *[np.frombuffer(unpack.decompress(m), np.int64).reshape(-1, 3) for m in marks["marks"].to_pylist()]])
+    return table[np.lexsort((table[:, 1], table[:, 0]))]
+
+
+def _cut(texts: pa.Table, wanted: np.ndarray, buckets: int) -> list[tuple[int, bytes, bytes]]:
+    """The wanted segments (document, start) of the texts, packed by bucket."""
+    press, rows = zstandard.ZstdCompressor(1), []
+    has = np.isin(texts["doc_id"].to_numpy(), wanted[:, 0])
+    texts = texts.filter(pa.array(has)).combine_chunks()
+    if not len(texts):
+        return rows
+    key = lambda doc, place: mix(doc.astype(np.uint64) ^ mix(place.astype(np.uint64)))
+    keys = np.sort(key(wanted[:, 0], wanted[:, 1]))
+    for data, edges, ids, first in _pieces(texts["text"].chunk(0), texts["doc_id"].to_numpy()):
+        starts, ends, kmers, prefix = segments(data, edges)
+        if not len(starts):
+            continue
+        text = np.searchsorted(edges, starts, side="right") - 1
+        doc, place = ids[text], starts - edges[text] + first[text]
+        own = key(doc, place)
+        at = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, own), len(keys) - 1)] == own)
+        order, cuts, bucket = _by_bucket(prefix.of(kmers[at], kmers[at] + KMER), buckets)
+        starts, sizes, kmers, doc, place = (x[at][order] for x in (starts, ends - starts, kmers, doc, place))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b > a:
+                facts = (sizes[a:b].astype(np.uint8).tobytes() + (kmers - starts)[a:b].astype(np.uint8).tobytes()
+                         + np.diff(doc[a:b], prepend=0).tobytes() + np.diff(place[a:b], prepend=0).tobytes())
+                rows.append((int(bucket[a]), press.compress(facts), press.compress(data[ragged(starts[a:b], sizes[a:b])])))
+    return rows
 
 
 class RunLengthIndex:
@@ -217,7 +282,7 @@ def _settle(facts: list[bytes], texts: list[bytes]) -> tuple[np.ndarray, np.ndar
     data = np.frombuffer(b"".join(map(unpack.decompress, texts)), np.uint8)
     starts = np.cumsum(sizes) - sizes
 
-    # only k-mers of several documents matter
+    # segments meet by k-mer; those of one document alone were named by chance
     kmers = np.zeros((len(sizes), 24), np.uint8)
     kmers[:, :KMER] = np.lib.stride_tricks.sliding_window_view(data, KMER)[starts + offsets]
     a, b, c = kmers.view(np.uint64).T
@@ -266,18 +331,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(16, total // BUCKET_BYTES)
 
+    def cut(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        return _packed(_cut(texts, _unpacked(shared), buckets) if len(shared) and len(texts) else [], ["bucket", "facts", "texts"])
+
     def settle(table: pa.Table) -> pa.Table:
-        bucket = table["bucket"][0].as_py()
-        if bucket < 0:
-            rows = [(-1 - bucket, m) for m in table["facts"].to_pylist()]
-        else:
-            rows = list(_marks(*_settle(table["facts"].to_pylist(), table["texts"].to_pylist()), buckets))
-        return pa.table([[r[0] for r in rows], [r[1] for r in rows]], schema=pa.schema([("bucket", pa.int64()), ("marks", pa.binary())]))
+        return _packed(list(_marks(*_settle(table["facts"].to_pylist(), table["texts"].to_pylist()), buckets)), ["bucket", "marks"])
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor()
-        table = np.concatenate([np.zeros((0, 3), np.int64), *[np.frombuffer(unpack.decompress(m), np.int64).reshape(-1, 3) for m in marks["marks"].to_pylist()]])
-        table = table[np.argsort(table[:, 0], kind="stable")]
+        table = _unpacked(marks)
         out: list[tuple] = []
         for doc, text in zip(texts["doc_id"].to_pylist(), texts["text"]):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
@@ -293,7 +354,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], names=names)
 
-    marks = pack_segments(docs, buckets).groupBy("bucket").applyInArrow(settle, _MARKS)
-    grouped = docs.select("doc_id", "text", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("long").alias("bucket"))
-    return grouped.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInArrow(
+    grouped = docs.select("doc_id", "text", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("long").alias("bucket")).groupBy("bucket")
+    shared = shared_segments(docs, buckets)
+    packs = grouped.cogroup(shared.where("not late").groupBy("bucket")).applyInArrow(cut, _PACK)
+    marks = packs.groupBy("bucket").applyInArrow(settle, _MARKS).unionByName(shared.where("late").select("bucket", "marks"))
+    return grouped.cogroup(marks.groupBy("bucket")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
