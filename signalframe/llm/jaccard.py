@@ -33,8 +33,8 @@ PERCENT = 90
 #: The order knows at most this many frequent shingles; others count as rare, which costs time only.
 MOST_FREQUENT = 1 << 16
 _CLASS_BITS = 20
-#: Parity sketch of a set, in 64-bit words; bits that name the documents to read again.
-_SKETCH_WORDS, _NAME_BITS = 16, 1 << 23
+#: Least bits of a set's parity sketch; bits that name the documents to read again.
+_SKETCH_BITS, _NAME_BITS = 1024, 1 << 23
 _ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
 
@@ -99,8 +99,8 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 def signatures(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
     """(doc_id, n, signature, sketch, prefix): size and fingerprint of each set, and its prefix in the first order.
 
-    The sketch has one bit per range of hashes, set when the range holds an odd number of shingles, so
-    two sketches never differ in more bits than their sets do in shingles.
+    The sketch has about one bit per shingle, each set when an odd number of shingles fall on it, so two
+    sketches never differ in more bits than their sets do in shingles.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,8 @@ def signatures(docs: DataFrame, classes: np.ndarray, size: int, percent: int) ->
                 for a, b in zip(first[:-1], first[1:]):
                     own = np.unique(hashes[a:b])
                     n.append(len(own))
-                    odd = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1
+                    bits = max(_SKETCH_BITS, 1 << (len(own) - 1).bit_length() if len(own) else 0)
+                    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                     sketches.append(np.packbits(odd.astype(bool)).view(np.uint64))
                     marks.append(own.sum().tobytes() + mix(own).sum().tobytes())
                     prefixes.append(np.unique(keys[a:b])[:prefix_length(len(own), percent)] if len(own) else own)
@@ -165,10 +166,21 @@ def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
+def _differing_bits(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def folded(own: Column, other: Column) -> Column:
+        half = (F.size(own) / 2).cast("int")
+        return F.when(F.size(own) > F.size(other), F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), xor)).otherwise(own)
+
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), xor), F.lit(0), lambda n, x: n + F.coalesce(F.bit_count(x), F.lit(0)))
+
+
 def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: first by sketch, then by the second order, then in full."""
     both = F.col("_a_n") + F.col("_b_n")
-    apart = sum((F.bit_count(F.col("_a_sketch")[k].bitwiseXOR(F.col("_b_sketch")[k])) for k in range(_SKETCH_WORDS)), F.lit(0))
+    apart = _differing_bits(F.col("_a_sketch"), F.col("_b_sketch"))
     close = _with_both(pairs, signed.select(F.col("doc_id").alias("id"), "n", "sketch")).where(apart * (100 + percent) <= both * (100 - percent))
     close = spool(close.select("a", "b").distinct(), "close-pairs")
     ids = close.select(F.explode(F.array("a", "b")).alias("id"))
