@@ -60,14 +60,14 @@ def window_statistics(rows: DataFrame, keys: Sequence[str], walk_columns: Sequen
     return stats.groupBy(*keys).agg(*aggs)
 
 
-def first_row_per_recording(rows: DataFrame) -> DataFrame:
-    """One row per recordId: the row of smallest window_start (nulls last), ties broken by columns."""
-    cols = [c for c in rows.columns if c != "recordId"]
+def first_row_per_recording(rows: DataFrame, keys: Sequence[str] = ("recordId",)) -> DataFrame:
+    """One row per key: the row of smallest window_start (nulls last), ties broken by columns."""
+    cols = [c for c in rows.columns if c not in keys]
     order = F.struct(F.col("window_start").isNull().alias("a"), F.col("window_start").alias("b"),
                      F.col("test_type").alias("c"), F.col("table_version").alias("d"),
                      F.col("window").alias("e"))
-    best = rows.groupBy("recordId").agg(F.min_by(F.struct(*cols), order).alias("_r"))
-    return best.select("recordId", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    best = rows.groupBy(*keys).agg(F.min_by(F.struct(*cols), order).alias("_r"))
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def recording_metadata(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

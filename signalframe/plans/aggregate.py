@@ -19,7 +19,7 @@ from signalframe.operators.quantiles import grouped_quantiles_long, quantiles_of
 from signalframe.params import GaitParams
 from signalframe.plans import demographics as D
 from signalframe.plans import gait as G
-from signalframe.storage import cut_lineage, table_path, write_table
+from signalframe.storage import cut_lineage, run_path, write_table
 
 DEFAULT = GaitParams()
 RECORD_KEYS = ["recordId", "table_version", "test_type"]
@@ -98,7 +98,7 @@ def aggregate_rows(rows: DataFrame, demographics: DataFrame, group: str = "healt
     kept = cut_lineage(A.not_rest(rows))
     stats = A.window_statistics(kept, keys, WINDOW_BOUNDS + measures, min_window_s=params.min_rest_window_s)
     if group == "recordId":
-        firsts = A.first_row_per_recording(kept)
+        firsts = A.first_row_per_recording(kept, keys)
         from signalframe.functions.columns import phone_model
         meta = firsts.select(*keys, "healthCode", "appVersion", "createdOn",
                              phone_model(F.col("phoneInfo")).alias("phone_model"))
@@ -124,7 +124,7 @@ def aggregate_gait_features(spark: SparkSession, tables_dir: str, group: str = "
         rows = G.window_feature_matrix(spark, tables_dir, params)
     demo = D.demographics_rows(spark, tables_dir)
     out = aggregate_rows(rows, demo, group, params=params)
-    path = output_path or table_path(spark, f"aggregated_by_{group}")
+    path = output_path or run_path(spark, f"aggregated_by_{group}")
     write_table(out.sortWithinPartitions("table_version"), path, partition_by=["table_version"])
     return spark.read.parquet(path)
 

@@ -15,7 +15,7 @@ from signalframe.functions.columns import histogram, md5_prefix_int
 from signalframe.operators import demographics as demo
 from signalframe.operators.quantiles import quantiles_of
 from signalframe.sources.tables import StudyTables
-from signalframe.storage import table_path, write_table
+from signalframe.storage import run_path, write_table
 
 
 def demographics_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def cleaned_demographic_sources(spark: SparkSession, tables_dir: str) -> DataFra
 
 def build_demographics(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Whole demographics job: one cleaned row per person, written as a table and read back."""
-    path = output_path or table_path(spark, "demographics")
+    path = output_path or run_path(spark, "demographics")
     write_table(demographics_rows(spark, tables_dir), path)
     return spark.read.parquet(path)
 

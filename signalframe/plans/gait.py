@@ -19,7 +19,7 @@ from signalframe.runtime import ensure_on_workers
 from signalframe.sources import catalogue as C
 from signalframe.sources import motion as M
 from signalframe.sources.tables import StudyTables
-from signalframe.storage import cut_lineage, table_path, write_table
+from signalframe.storage import cut_lineage, run_path, table_path, write_table
 
 DEFAULT = GaitParams()
 
@@ -161,10 +161,9 @@ def catalogued_files(t: StudyTables, catalogue: DataFrame, params: GaitParams =
 
 def usable_series(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT,
                   num_partitions: int | None = None) -> DataFrame:
-    """Sensor series of catalogued files without errors, partitioned by file."""
-    t = StudyTables(spark, tables_dir)
-    cat = C.standard_catalogue(t.walk_records, t.motion_files)
-    parsed = catalogued_files(t, cat, params, num_partitions)
+    """Sensor series of all motion files without errors, catalogued or not, partitioned by file."""
+    files = StudyTables(spark, tables_dir).motion_files.select("file_handle_id", "body")
+    parsed = cut_lineage(S.partition_by_file(M.parse_motion_files(files, params), num_partitions))
     return M.sensor_series(parsed.where(F.col("file_error").isNull()), params)
 
 
@@ -379,7 +378,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def build_gait_features(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                         params: GaitParams = DEFAULT) -> DataFrame:
     """Whole build: catalogue to labelled window features of all recordings, written per version."""
-    path = output_path or table_path(spark, "gait_features")
+    path = output_path or run_path(spark, "gait_features")
     write_by_version(window_feature_matrix(spark, tables_dir, params), path)
     return read_features(spark, path)
 
@@ -387,9 +386,11 @@ def build_gait_features(spark: SparkSession, tables_dir: str, output_path: str |
 def features_by_version_write(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                               params: GaitParams = DEFAULT) -> DataFrame:
     """Write the labelled window table, one output per version, and list what each version holds."""
-    path = output_path or table_path(spark, "gait_features_by_version")
-    write_by_version(window_feature_matrix(spark, tables_dir, params), path)
-    stored = read_features(spark, path)
+    rows = cut_lineage(window_feature_matrix(spark, tables_dir, params))
+    path = output_path or run_path(spark, "gait_features_by_version")
+    write_by_version(rows, path)
+    # the path may hold versions that this run did not write
+    stored = read_features(spark, path).join(F.broadcast(rows.select("table_version").distinct()), "table_version", "left_semi")
     return stored.groupBy("table_version").agg(
         F.count_distinct("recordId").alias("recordings"), F.count(F.lit(1)).alias("rows"),
         F.count("error_type").alias("error_rows"))

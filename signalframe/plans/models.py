@@ -129,8 +129,11 @@ def folded_train(spark: SparkSession, tables_dir: str, k: int = 10):
     table, features = modelling_table(spark, tables_dir)
     raw = prepared(table, features, scale=False)
     scaled = prepared(table, features, scale=True)
-    folded = {False: cut_lineage(MD.stratified_folds(raw, "healthCode", "target", k)),
-              True: cut_lineage(MD.stratified_folds(scaled, "healthCode", "target", k))}
+    folded = {}
+    for kind, data in ((False, raw), (True, scaled)):
+        is_train = F.col("split") == MD.TRAIN
+        dealt = MD.stratified_folds(data.where(is_train), "healthCode", "target", k)
+        folded[kind] = cut_lineage(dealt.unionByName(data.where(~is_train), allowMissingColumns=True))
     return folded, features
 
 
