@@ -183,7 +183,7 @@ def threshold(good: np.ndarray, bad: np.ndarray, loss: float = TRUSTED_LOSS) ->
     highest = np.quantile(good, loss)
     if not len(bad):
         return float(highest)
-    cuts = np.unique(np.append(bad[bad < highest], highest))
+    cuts = np.unique(np.append(np.nextafter(bad[bad < highest], np.inf), highest))
     lost, caught = np.searchsorted(np.sort(good), cuts) / len(good), np.searchsorted(np.sort(bad), cuts) / len(bad)
     return float(cuts[np.argmax(caught - lost)])
 
