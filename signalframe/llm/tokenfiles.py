@@ -31,7 +31,7 @@ from signalframe.storage import run_path, spool
 MODEL = "word_bpe_49k.json"
 END_ID = 1
 #: Distinct words whose ids a task remembers.
-MOST_WORDS = 300_000
+MOST_WORDS = 600_000
 _FOOT = "<QII"
 _FOOT_BYTES = struct.calcsize(_FOOT)
 
@@ -43,6 +43,8 @@ class WordTokens(dict):
     """
 
     def __init__(self, model: str):
+        # a task owns one core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.reset()
 
@@ -65,7 +67,7 @@ class WordTokens(dict):
         counts = np.array([len(s) for s in split], np.int64)
         words = np.fromiter((self[w] for s in split for w in s), np.int64, int(counts.sum()))
         if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in self.new], add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in self.new], add_special_tokens=False)]
             sizes = np.array([len(f) for f in found], np.int64)
             self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
