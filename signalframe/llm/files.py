@@ -10,6 +10,7 @@ import re
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -26,6 +27,14 @@ def new_file(folder: str, suffix: str):
     return path, store.open_output_stream(inner, compression=None)
 
 
+def one_per_task(files: DataFrame) -> DataFrame:
+    """``files``, whose rows name one file each, with a task for each row.
+
+    Spark sizes tasks by their rows; short names would otherwise put all files into one task.
+    """
+    return files.repartition(max(files.count(), 1))
+
+
 def reader(path: str):
     """Seekable input file."""
     store, inner = opened(path)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from signalframe.llm.files import new_file, reader
+from signalframe.llm.files import new_file, one_per_task, reader
 from signalframe.llm.idcoder import BLOCK_IDS, LANES, decode_group, encode_group
 from signalframe.llm.words import text_buffer
 from signalframe.runtime import ensure_on_workers
@@ -189,6 +189,6 @@ def read_tokens(files: DataFrame, with_ids: bool = False) -> DataFrame:
                         yield pa.record_batch([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns], names=names)
                         start, at, ids = start + int(edges[-1]), at + n, ids[edges[-1]:]
 
-    placed = files.withColumn("start", before).select("path", "start").repartition(F.col("path"))
+    placed = one_per_task(files.withColumn("start", before).select("path", "start"))
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return placed.mapInArrow(read, schema)

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.files import new_file, reader
+from signalframe.llm.files import new_file, one_per_task, reader
 from signalframe.runtime import ensure_on_workers
 from signalframe.storage import run_path, spool
 
@@ -175,7 +175,7 @@ def read_bundles(paths: DataFrame, columns: list[str]) -> DataFrame:
                             found.append(one)
                         yield _records(found, columns)
 
-    return paths.select("path").mapInArrow(read, _schema(paths.sparkSession, columns))
+    return one_per_task(paths.select("path")).mapInArrow(read, _schema(paths.sparkSession, columns))
 
 
 def read_records(entries: DataFrame, columns: list[str]) -> DataFrame:
@@ -195,7 +195,8 @@ def read_records(entries: DataFrame, columns: list[str]) -> DataFrame:
                 found.append(parse(data, x["offset"])[0])
             yield _records(found, columns)
 
-    grouped = entries.repartition("path").sortWithinPartitions("path", "frame_at", "offset")
+    bundles = max(entries.select("path").distinct().count(), 1)
+    grouped = entries.repartition(bundles, "path").sortWithinPartitions("path", "frame_at", "offset")
     return grouped.mapInArrow(read, _schema(entries.sparkSession, columns))
 
 
