@@ -158,6 +158,8 @@ def cohort_filter(spark: SparkSession, tables_dir: str, passive: bool = False,
 
 
 NAME_DROP_PATTERNS = ("window", "steps", "avg_number_of_strides", "filepath")
+#: Further measures that the models leave out: speed of gait per direction, and largest amplitudes.
+MODEL_DROP_PATTERNS = (*NAME_DROP_PATTERNS, "amax", "x_speed_of_gait", "y_speed_of_gait", "z_speed_of_gait")
 
 
 def null_fractions(df: DataFrame, max_null_fraction: float = 0.2,

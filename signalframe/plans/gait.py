@@ -19,7 +19,7 @@ from signalframe.runtime import ensure_on_workers
 from signalframe.sources import catalogue as C
 from signalframe.sources import motion as M
 from signalframe.sources.tables import StudyTables
-from signalframe.storage import cut_lineage, run_path, table_path, write_table
+from signalframe.storage import cut_lineage, run_path, spool, table_path, write_table
 
 DEFAULT = GaitParams()
 
@@ -204,7 +204,9 @@ def rotation_segments(spark: SparkSession, tables_dir: str, params: GaitParams =
 def chunks_of(grid: DataFrame, params: GaitParams = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """(chunk ranges, acceleration arrays) of usable files."""
     accel = grid.where(F.col("sensor") == ACCEL)
-    arrays = W.series_arrays(accel)
+    # lengths and window samples both come from these arrays; stored, they are computed once, and
+    # the lengths are read without the samples
+    arrays = spool(W.series_arrays(accel), "acceleration")
     # the turn table (a few rows per file) feeds two branches of the chunk plan; write it once so
     # the filter and turn search run once
     turns = cut_lineage(rotations_of(grid, params))
@@ -320,11 +322,12 @@ def feature_columns() -> list[str]:
 
 
 def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEFAULT,
-                  num_partitions: int | None = None, all_measures: bool = True) -> DataFrame:
+                  num_partitions: int | None = None, all_measures: bool = True, with_still: bool = False) -> DataFrame:
     """Labelled window rows (and error rows) of the given standard-catalogue rows.
 
     ``all_measures=False`` computes only what the labels need (the freeze indices of the y axis),
-    for jobs that use window bounds and labels but not the gait measures.
+    for jobs that use window bounds and labels but not the gait measures.  ``with_still`` adds, per
+    axis, whether the window is too still for step counting.
     """
     parsed = catalogued_files(t, catalogue, params, num_partitions)
     # one row per catalogue row, read by the usable-file filter and by the error rows: written once
@@ -334,8 +337,10 @@ def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEF
     grid = S.resample_grid(samples_of(M.sensor_series(ok, params)), params)
     windows = windows_of(grid, params)
     if all_measures:
-        measures = feature_columns()
+        measures = feature_columns() + [f"{a}_still" for a in AXES] * with_still
         feats = FE.window_features(windows, params)
+        still = {f"{a}_still": F.coalesce(F.col(f"{a}_variance") < params.variance_cutoff, F.lit(False)) for a in AXES}
+        feats = feats.withColumns(still)
     else:
         measures = ["y_energy_freeze_index", "y_loco_freeze_index"]
         feats = FE.label_measures(windows, params, "y")
