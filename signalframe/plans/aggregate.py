@@ -266,7 +266,7 @@ def model_matrix_of(rows: DataFrame, passive: bool = False, max_null_fraction: f
     if feature_list is None:
         candidates = [f.name for f in cohort.schema.fields
                       if f.dataType.typeName() == "double" and f.name != "age"]
-        fractions = null_fractions(cohort.select(*candidates), max_null_fraction)
+        fractions = null_fractions(cohort.select(*candidates), max_null_fraction, MODEL_DROP_PATTERNS)
         features = [r["column_name"] for r in fractions.where("kept").select("column_name").collect()]
         features = [c for c in candidates if c in set(features)]
         features.append("age")

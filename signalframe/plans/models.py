@@ -18,19 +18,21 @@ from pyspark.sql import types as T
 from signalframe.functions.columns import md5_prefix_int
 from signalframe.operators import models as MD
 from signalframe.plans import aggregate as AG
+from signalframe.plans import cohort as CH
 from signalframe.plans import demographics as D
-from signalframe.storage import cut_lineage
+from signalframe.storage import cut_lineage, spool
 
 PREDICTION_SCHEMA = "healthCode string, probability double, prediction int"
 
 
 def modelling_table(spark: SparkSession, tables_dir: str, passive: bool = False,
-                    people: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
-    """(model matrix with known target, feature list), materialised once.  ``people`` is the
-    per-person table when the caller already has it."""
-    people = people if people is not None else AG.per_person_measures(spark, tables_dir)
+                    people: DataFrame | None = None, unlabelled: bool = False) -> tuple[DataFrame, list[str]]:
+    """(model matrix, feature list), materialised once.  ``people`` is the per-person table when the
+    caller already has it; persons without a known target are kept only if ``unlabelled``."""
+    # the null fractions and the table itself both read the statistics
+    people = people if people is not None else spool(AG.per_person_measures(spark, tables_dir), "people")
     table, features = AG.model_matrix_of(people, passive)
-    return cut_lineage(table.where(F.col("target").isNotNull())), features
+    return cut_lineage(table if unlabelled else table.where(F.col("target").isNotNull())), features
 
 
 def prepared(table: DataFrame, features: Sequence[str], scale: bool) -> DataFrame:
@@ -44,14 +46,16 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def held_out_predictions(spark: SparkSession, tables_dir: str, kind: str, scale: bool, **params) -> DataFrame:
-    table, features = modelling_table(spark, tables_dir)
+    """Every test person scored once; over several study versions the probabilities are averaged."""
+    table, features = modelling_table(spark, tables_dir, unlabelled=True)
     data = prepared(table, features, scale)
-    train = data.where(F.col("split") == MD.TRAIN)
+    train = data.where((F.col("split") == MD.TRAIN) & F.col("target").isNotNull())
     if train.limit(1).count() == 0:
         return _empty(spark, PREDICTION_SCHEMA)
     model = MD.fit(kind, train, features, **params)
     test = data.where(F.col("split") == MD.TEST)
-    return MD.scored(model, test, features).select("healthCode", "probability", "prediction")
+    people = MD.scored(model, test, features).groupBy("healthCode").agg(F.avg("probability").alias("probability"))
+    return people.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,6 +265,57 @@ def feature_elimination_cv(spark: SparkSession, tables_dir: str, k: int = 10, mi
     return spark.createDataFrame(rows, "n_features int, cv_auc double, best boolean, features string")
 
 
+# ----------------------------------------------------------------------------------------------
+# matched cohort
+
+#: Baseline models: family and settings.
+BASELINES: dict[str, tuple[str, dict]] = {
+    "logistic_regression": ("logistic", {}),
+    "random_forest": ("forest", {"numTrees": 40, "maxDepth": 4}),
+    "gradient_boosting": ("boosted", {"maxIter": 10, "maxDepth": 1, "subsamplingRate": 1.0}),
+    "boosted_trees": ("boosted", {"maxIter": 10, "maxDepth": 1, "subsamplingRate": 0.9}),
+}
+
+
+def matched_cohort_models(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Baseline models on patients and controls matched by age and gender, compared on held-out persons.
+
+    Only gait measures are features: the matching has already balanced age.
+    """
+    matched = CH.caliper_matching(spark, tables_dir).select("healthCode")
+    people = spool(AG.per_person_measures(spark, tables_dir).join(matched, "healthCode", "left_semi"), "matched-people")
+    return compared_baselines(*modelling_table(spark, tables_dir, people=people), k)
+
+
+def compared_baselines(table: DataFrame, features: Sequence[str], k: int = 10) -> DataFrame:
+    """Size of each side, cross-validated and held-out AUC of every baseline model on a modelling table."""
+    features = [f for f in features if f != "age"]
+    data = cut_lineage(MD.median_impute(table, features))
+    test = data.where(F.col("split") == MD.TEST)
+    train = cut_lineage(MD.stratified_folds(data.where(F.col("split") == MD.TRAIN), "healthCode", "target", k))
+    sides = {r["split"]: r for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("target").alias("classes")).collect()}
+    size = lambda side: sides[side]["n"] if side in sides else 0
+    can_fit = bool(features) and size(MD.TRAIN) > 0 and sides[MD.TRAIN]["classes"] == 2
+    scaled_train, scaled_test = (MD.minmax_scale(data, features).where(F.col("split") == s) for s in (MD.TRAIN, MD.TEST))
+    scaled_train = scaled_train.join(train.select("healthCode", "table_version", "fold"), ["healthCode", "table_version"])
+
+    def row(name: str) -> tuple:
+        kind, settings = BASELINES[name]
+        fit_on, held_out = (scaled_train, scaled_test) if kind in SCALED else (train, test)
+        cv_auc = test_auc = None
+        if can_fit:
+            aucs = [a for _, a in MD.cross_validated_auc(kind, fit_on, features, range(k), **settings) if a is not None]
+            cv_auc = sum(aucs) / len(aucs) if aucs else None
+            if size(MD.TEST):
+                test_auc = MD.auc_of(MD.scored(MD.fit(kind, fit_on, features, **settings), held_out, features))
+        return name, len(features), size(MD.TRAIN), size(MD.TEST), cv_auc, test_auc
+
+    with ThreadPoolExecutor(max_workers=len(BASELINES)) as pool:
+        rows = list(pool.map(row, BASELINES))
+    return table.sparkSession.createDataFrame(
+        rows, "model string, features int, train_rows bigint, test_rows bigint, cv_auc double, test_auc double")
+
+
 # ----------------------------------------------------------------------------------------------
 # walking versus balance
 
