@@ -18,6 +18,8 @@ from signalframe.llm.words import WORD_CLASS
 
 MOST_REPEATS = 3
 SEEDS = range(32)
+#: Parts into which the rows of each source are dealt when they meet its facts.
+PARTS = 128
 RESULTS = ("size", "source_size", "target", "copies")
 
 
@@ -67,13 +69,16 @@ def with_seeds(sizes: DataFrame, rates: DataFrame, seeds: range = SEEDS) -> Data
     """
     taken = F.array(*[F.struct(F.abs(F.sum(F.col("size") * copies(F.lit(k))) - F.first("target")).alias("off"), F.lit(k).alias("seed")) for k in seeds])
     best = _joined(sizes, rates).groupBy("source").agg(F.array_min(taken)["seed"].alias("seed"))
-    return _joined(rates, best)
+    best = best.withColumnRenamed("source", "_source")
+    return rates.join(best, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
-def _joined(left: DataFrame, per_source: DataFrame) -> DataFrame:
-    """Join on the source, null included; the right side has one row per source."""
-    right = per_source.withColumnRenamed("source", "_source")
-    return left.join(right, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+def _joined(docs: DataFrame, per_source: DataFrame) -> DataFrame:
+    """``docs`` with the facts of their source, null included; a large source is spread over many tasks."""
+    facts = per_source.withColumnRenamed("source", "_source").withColumn("_facts_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_facts_part"))
+    return dealt.join(facts, same, "left").drop("_source", "_part", "_facts_part")
 
 
 def with_copies(docs: DataFrame, most: int = MOST_REPEATS, seeds: range = SEEDS) -> DataFrame:
