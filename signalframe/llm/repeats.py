@@ -3,7 +3,11 @@
 Every window of ``LENGTH`` bytes is assigned to the smallest hashed k-mer within it, so equal windows meet
 wherever they stand. Neighbouring windows with the same k-mer form a segment, and segments travel to the
 bucket of their k-mer, first as hashes, then, where several documents share the k-mer, as text. Copies of a whole segment are settled first, within each task and then within the
-bucket, so a passage in a third of all documents costs a bucket one row per task.
+bucket, so whole copies cost a bucket one row per task.
+
+A common phrase stands in a different segment in every document. Where a k-mer has more than ``MOST_SEGMENTS``,
+its segments are taken apart into windows: each task settles its own copies of a window and sends the
+smallest document's to the bucket of the window's hash. So no bucket gets a segment of every document.
 
 Segments that differ but share a k-mer go into the bucket's index: a Burrows-Wheeler transform kept as
 runs. Only where a run starts is the match with the neighbour in suffix order measured; along the text
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from signalframe.llm.words import PrefixHash, mix, text_buffer
@@ -33,7 +37,11 @@ from signalframe.storage import spool
 LENGTH, KMER = 50, 20
 #: Text handled at once in a task, and text per bucket.
 PART_BYTES, BUCKET_BYTES = 1 << 22, 1 << 22
+#: Segments that one k-mer may bring into a bucket, and those of one part from which on only their number goes there.
+MOST_SEGMENTS, MANY_IN_PART = 1 << 12, 8
 _PLACE = np.uint64((1 << 24) - 1)
+#: The six bytes of a k-mer's hash that travel.
+_SHORT = np.uint64((1 << 48) - 1)
 
 _PACK = "bucket long, facts binary, texts binary"
 _MARKS = "bucket long, marks binary"
@@ -90,6 +98,14 @@ def _marks(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: int)
         yield int(group[order[a]]), zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(table[:, a:b].T).tobytes())
 
 
+def _window_ranges(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges (document, start, end) that windows cover, neighbours joined."""
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    new = np.append(True, (np.diff(docs) != 0) | (np.diff(places) != 1))[:len(docs)]
+    return docs[new], places[new], places[np.append(new[1:], True)[:len(docs)]] + LENGTH
+
+
 def _pieces(texts: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Texts in parts of bounded size; a longer text is cut with an overlap that keeps every window whole."""
     data, offsets = text_buffer(texts)
@@ -123,9 +139,10 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def shared_segments(docs: DataFrame, buckets: int) -> DataFrame:
-    """Per group of documents, the segments whose k-mer several documents hold, and ranges already settled.
+    """Per group of documents, the segments whose k-mer several documents hold, and ranges already settled (late).
 
     Only hashes travel here, six bytes and a place for each segment; texts follow for shared ones alone.
+    Rows whose ``late`` is null list the k-mers with more than ``MOST_SEGMENTS``.
     """
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(1)
@@ -139,34 +156,52 @@ def shared_segments(docs: DataFrame, buckets: int) -> DataFrame:
                 number, least = _first_of(prefix.of(starts, ends), doc)
                 mine = doc == least[number]
                 rows = [(-1 - g, m) for g, m in _marks(doc[~mine], place[~mine], (place + ends - starts)[~mine], buckets)]
-                hashes = prefix.of(kmers[mine], kmers[mine] + KMER)
+                rows = [(*r, None) for r in rows]
+                hashes, doc, place = prefix.of(kmers[mine], kmers[mine] + KMER), doc[mine], place[mine]
+                # many segments of several documents: surely shared, so the bucket only has to know their number
+                number, least = _first_of(hashes, doc)
+                size, several = np.bincount(number), np.zeros(len(least), bool)
+                several[number[doc != least[number]]] = True
+                many = (several & (size >= MANY_IN_PART))[number]
+                rows += [(-1 - buckets - g, m, None) for g, m in _marks(doc[many], place[many], place[many], buckets)]
+                listed, one = np.unique(hashes[many], return_index=True)
+                order, cuts, bucket = _by_bucket(listed, buckets)
+                counts = np.stack([listed & _SHORT, size[number[many][one]].astype(np.uint64)], axis=1)[order]
+                rows += [(bucket[a], None, counts[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+                hashes, doc, place = hashes[~many], doc[~many], place[~many]
                 order, cuts, bucket = _by_bucket(hashes, buckets)
                 short = np.ascontiguousarray(hashes[order].view(np.uint8).reshape(-1, 8)[:, :6])
-                doc, place = doc[mine][order], place[mine][order]
+                doc, place = doc[order], place[order]
                 for a, b in zip(cuts[:-1], cuts[1:]):
-                    rows.append((bucket[a], press.compress(np.diff(doc[a:b], prepend=0).tobytes() + np.diff(place[a:b], prepend=0).tobytes() + short[a:b].tobytes())))
-                yield from _packed(rows, ["bucket", "marks"]).to_batches()
+                    if b > a:
+                        rows.append((bucket[a], press.compress(np.diff(doc[a:b], prepend=0).tobytes() + np.diff(place[a:b], prepend=0).tobytes() + short[a:b].tobytes()), None))
+                yield from _packed(rows, ["bucket", "marks", "counts"]).to_batches()
 
     def share(table: pa.Table) -> pa.Table:
         bucket, packs, unpack = table["bucket"][0].as_py(), table["marks"].to_pylist(), zstandard.ZstdDecompressor()
         if bucket < 0:
-            return _packed([(-1 - bucket, True, m) for m in packs], ["bucket", "late", "marks"])
-        docs, places, hashes = [], [], []
-        for f in map(unpack.decompress, packs):
+            return _packed([((-1 - bucket) % buckets, bucket >= -buckets, m) for m in packs], ["bucket", "late", "marks"])
+        counts = np.frombuffer(b"".join(c for c in table["counts"].to_pylist() if c), np.uint64).reshape(-1, 2)
+        docs, places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for f in (unpack.decompress(m) for m in packs if m):
             n = len(f) // 22
             docs.append(np.cumsum(np.frombuffer(f, np.int64, n)))
             places.append(np.cumsum(np.frombuffer(f, np.int64, n, 8 * n)))
             own = np.zeros((n, 8), np.uint8)
             own[:, :6] = np.frombuffer(f, np.uint8, 6 * n, 16 * n).reshape(n, 6)
             hashes.append(own.view(np.uint64)[:, 0])
-        docs, places = np.concatenate(docs), np.concatenate(places)
-        number, least = _first_of(np.concatenate(hashes), docs)
-        several = np.zeros(len(least), bool)
+        docs, places, hashes = np.concatenate(docs), np.concatenate(places), np.concatenate([*hashes, counts[:, 0]])
+        every, least = _first_of(hashes, np.append(docs, np.zeros(len(counts), np.int64)))
+        total = np.bincount(every, np.append(np.ones(len(docs)), counts[:, 1]))
+        number, several = every[:len(docs)], np.zeros(len(least), bool)
         several[number[docs != least[number]]] = True
+        several[every[len(docs):]] = True
         keep = several[number]
-        return _packed([(g, False, m) for g, m in _marks(docs[keep], places[keep], places[keep], buckets)], ["bucket", "late", "marks"])
+        common = np.unique(hashes[(several & (total > MOST_SEGMENTS))[every]])
+        return _packed([*[(g, False, m) for g, m in _marks(docs[keep], places[keep], places[keep], buckets)],
+                        *([(bucket, None, common.tobytes())] if len(common) else [])], ["bucket", "late", "marks"])
 
-    named = docs.where(f"doc_id is not null and octet_length(text) >= {LENGTH}").select("doc_id", "text").mapInArrow(name, _MARKS)
+    named = docs.where(f"doc_id is not null and octet_length(text) >= {LENGTH}").select("doc_id", "text").mapInArrow(name, f"{_MARKS}, counts binary")
     return spool(named.groupBy("bucket").applyInArrow(share, "bucket long, late boolean, marks binary"), "shared-segments")
 
 
@@ -176,8 +211,11 @@ def _unpacked(marks: pa.Table) -> np.ndarray:
     return table[np.lexsort((table[:, 1], table[:, 0]))]
 
 
-def _cut(texts: pa.Table, wanted: np.ndarray, buckets: int) -> list[tuple[int, bytes, bytes]]:
-    """The wanted segments (document, start) of the texts, packed by bucket."""
+def _cut(texts: pa.Table, wanted: np.ndarray, common: np.ndarray, buckets: int) -> list[tuple[int, bytes, bytes | None]]:
+    """The wanted segments (document, start) of the texts, packed by bucket.
+
+    Those of ``common`` k-mers come as windows, without text; a negative bucket holds ranges already settled.
+    """
     press, rows = zstandard.ZstdCompressor(1), []
     has = np.isin(texts["doc_id"].to_numpy(), wanted[:, 0])
     texts = texts.filter(pa.array(has)).combine_chunks()
@@ -193,7 +231,12 @@ def _cut(texts: pa.Table, wanted: np.ndarray, buckets: int) -> list[tuple[int, b
         doc, place = ids[text], starts - edges[text] + first[text]
         own = key(doc, place)
         at = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, own), len(keys) - 1)] == own)
-        order, cuts, bucket = _by_bucket(prefix.of(kmers[at], kmers[at] + KMER), buckets)
+        hashes = prefix.of(kmers[at], kmers[at] + KMER)
+        apart = np.isin(hashes & _SHORT, common)
+        if apart.any():
+            rows += _windows(prefix, *(x[at[apart]] for x in (starts, ends, doc, place)), buckets)
+            at, hashes = at[~apart], hashes[~apart]
+        order, cuts, bucket = _by_bucket(hashes, buckets)
         starts, sizes, kmers, doc, place = (x[at][order] for x in (starts, ends - starts, kmers, doc, place))
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b > a:
@@ -203,6 +246,32 @@ def _cut(texts: pa.Table, wanted: np.ndarray, buckets: int) -> list[tuple[int, b
     return rows
 
 
+def _windows(prefix: PrefixHash, starts: np.ndarray, ends: np.ndarray, docs: np.ndarray, places: np.ndarray,
+             buckets: int) -> list[tuple[int, bytes, None]]:
+    """All windows of the segments: the smallest document's by bucket of their hash, the others settled."""
+    count = ends - starts - LENGTH + 1
+    at, docs, places = ragged(starts, count), np.repeat(docs, count), ragged(places, count)
+    hashes = prefix.of(at, at + LENGTH)
+    number, least = _first_of(hashes, docs)
+    late = docs > least[number]
+    rows = [(-1 - g, m, None) for g, m in _marks(*_window_ranges(docs[late], places[late]), buckets)]
+    hashes, docs, places = hashes[~late], docs[~late], places[~late]
+    order, cuts, bucket = _by_bucket(hashes, buckets)
+    hashes, docs, places = hashes[order], docs[order], places[order]
+    press = zstandard.ZstdCompressor(1)
+    return rows + [(int(bucket[a]), press.compress(hashes[a:b].tobytes() + np.diff(docs[a:b], prepend=0).tobytes() + np.diff(places[a:b], prepend=0).tobytes()), None)
+                   for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _settle_windows(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges (document, start, end) to remove among the windows of one bucket."""
+    tables = [np.frombuffer(f, np.int64).reshape(3, -1) for f in map(zstandard.ZstdDecompressor().decompress, packs)]
+    hashes, docs, places = (np.concatenate(x) for x in zip(*[(t[0], np.cumsum(t[1]), np.cumsum(t[2])) for t in tables]))
+    number, least = _first_of(hashes, docs)
+    late = docs > least[number]
+    return _window_ranges(docs[late], places[late])
+
+
 class RunLengthIndex:
     """Suffix order of many short strings, as runs of the Burrows-Wheeler transform with sampled run starts."""
 
@@ -325,17 +394,33 @@ def _settle(facts: list[bytes], texts: list[bytes]) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _by_group(docs: DataFrame, buckets: int) -> GroupedData:
+    return docs.select("doc_id", "text", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("long").alias("bucket")).groupBy("bucket")
+
+
+def bucket_contents(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
+    """Packs (bucket, facts, texts) of the ``shared`` segments; those without texts hold windows of common k-mers."""
+    common = np.frombuffer(b"".join(r.marks for r in shared.where("late is null").select("marks").collect()), np.uint64)
+
+    def cut(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        return _packed(_cut(texts, _unpacked(wanted), common, buckets) if len(wanted) and len(texts) else [], ["bucket", "facts", "texts"])
+
+    return _by_group(docs, buckets).cogroup(shared.where("not late").groupBy("bucket")).applyInArrow(cut, _PACK)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``docs`` (doc_id, text)."""
     ensure_on_workers(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(16, total // BUCKET_BYTES)
 
-    def cut(texts: pa.Table, shared: pa.Table) -> pa.Table:
-        return _packed(_cut(texts, _unpacked(shared), buckets) if len(shared) and len(texts) else [], ["bucket", "facts", "texts"])
-
     def settle(table: pa.Table) -> pa.Table:
-        return _packed(list(_marks(*_settle(table["facts"].to_pylist(), table["texts"].to_pylist()), buckets)), ["bucket", "marks"])
+        bucket, packs = table["bucket"][0].as_py(), list(zip(table["facts"].to_pylist(), table["texts"].to_pylist()))
+        if bucket < 0:
+            return _packed([(-1 - bucket, m) for m, _ in packs], ["bucket", "marks"])
+        whole, apart = [p for p in packs if p[1] is not None], [f for f, t in packs if t is None]
+        found = [*([_settle(*zip(*whole))] if whole else []), *([_settle_windows(apart)] if apart else [])]
+        return _packed([m for ranges in found for m in _marks(*ranges, buckets)], ["bucket", "marks"])
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
         table = _unpacked(marks)
@@ -354,9 +439,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], names=names)
 
-    grouped = docs.select("doc_id", "text", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("long").alias("bucket")).groupBy("bucket")
     shared = shared_segments(docs, buckets)
-    packs = grouped.cogroup(shared.where("not late").groupBy("bucket")).applyInArrow(cut, _PACK)
-    marks = packs.groupBy("bucket").applyInArrow(settle, _MARKS).unionByName(shared.where("late").select("bucket", "marks"))
-    return grouped.cogroup(marks.groupBy("bucket")).applyInArrow(
+    marks = bucket_contents(docs, shared, buckets).groupBy("bucket").applyInArrow(settle, _MARKS).unionByName(shared.where("late").select("bucket", "marks"))
+    return _by_group(docs, buckets).cogroup(marks.groupBy("bucket")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
