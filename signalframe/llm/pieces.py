@@ -1,12 +1,14 @@
 """Encode texts into SentencePiece ids and decode them again.
 
-An Aho-Corasick automaton over all pieces reads a word once; at every position its output links list the
-pieces that end there, and each relaxes the best score of that position. The best path back gives the
-ids. A piece holds blanks only at its start, so a text splits exactly into words with their leading
-blanks, and each distinct word is solved once per task.
+The model is a byte-pair one: its scores order the merges of neighbouring pieces. An Aho-Corasick automaton
+over all pieces reads a word once; at every position its output links list the pieces that end there, and
+exactly one of them can stand beside the last piece of the text before it without being merged otherwise.
+The links back give the ids that the merges leave. A piece holds blanks only at its start, so a text splits
+exactly into words with their leading blanks, and each distinct word is solved once per task.
 
-Blanks are written as U+2581 within pieces; a U+2581 of the text itself, and any character without a
-piece, become byte pieces, so decoding gives back every text exactly.
+Blanks are written as U+2581 within pieces, and a text gets one in front if the model asks for it. A U+2581
+of the text itself, and any character without a piece, become byte pieces, so decoding gives back every
+text exactly.
 
 Odd input: a null text is encoded as an empty one and has no ids; an empty table gives an empty result;
 columns named like a result are replaced.
@@ -35,61 +37,87 @@ _WORDS = re.compile(" *[^ ]+| +$")
 
 
 class PieceCodec:
-    """Codec of one SentencePiece model, given as the bytes of its file."""
+    """Codec of one SentencePiece byte-pair model, given as the bytes of its file."""
 
     def __init__(self, model: bytes):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.automaton, self.bytes_of, self.byte_ids = ahocorasick.Automaton(), {}, {}
-        lowest = 0.0
+        self.automaton, self.bytes_of, self.byte_ids, self.ids = ahocorasick.Automaton(), {}, {}, {}
+        scores = {}
         for i in range(pieces.get_piece_size()):
             piece = pieces.id_to_piece(i)
             if pieces.is_byte(i):
                 value = int(piece[3:5], 16)
                 self.byte_ids[value], self.bytes_of[i] = i, bytes([value])
             elif not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)):
-                score = pieces.get_score(i)
-                lowest = min(lowest, score)
-                self.automaton.add_word(piece, (len(piece), i, score))
+                self.automaton.add_word(piece, piece)
+                self.ids[piece], scores[piece] = i, pieces.get_score(i)
                 self.bytes_of[i] = piece.replace(BLANK, " ").encode()
         self.automaton.make_automaton()
-        #: A character as bytes is worse than any piece.
-        self.fallback = lowest - 10.0
+        #: Place of each merge in their order; runs of blanks share a score and grow from the left, so longer ones go first.
+        merged = sorted((p for p in scores if len(p) > 1), key=lambda p: (-scores[p], -len(p)))
+        self.rank = {p: k for k, p in enumerate(merged)}
+        self.prefix = " " if pieces.encode("a", out_type=str)[0].startswith(BLANK) else ""
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def split(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge gives this one, or None if merges never lead to it."""
+        if piece not in self.halves:
+            parts, rank = list(piece), self.rank
+            while len(parts) > 2:
+                least, k = min((rank.get(a + b, len(rank)), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+                if least == len(rank):
+                    break
+                parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            self.halves[piece] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return self.halves[piece]
+
+    def side_by_side(self, left: str, right: str) -> bool:
+        """Whether the merges of both pieces' characters leave these two.
+
+        Undoes the merges from the last to the first: none across the border may come before one undone.
+        """
+        rank, limit = self.rank, len(self.rank)
+        while True:
+            if rank.get(left + right, limit) < limit:
+                return False
+            a, b = rank.get(left, -1), rank.get(right, -1)
+            if a > b:
+                limit, left = a, self.split(left)[1]
+            elif b >= 0:
+                # of equal merges the left one comes first
+                limit, right = b + 1, self.split(right)[0]
+            else:
+                return True
+
     def word(self, word: str) -> tuple[int, ...]:
-        """Ids of a word with its leading blanks: the path with the highest sum of scores."""
+        """Ids of a word with its leading blanks."""
         shown = word.replace(BLANK, "\0").replace(" ", BLANK)
-        n = len(shown)
-        best, back = [0.0] + [-np.inf] * n, [(0, -1)] * (n + 1)
-        at = 0
-
-        def reach(to: int) -> None:
-            # positions that no piece has reached yet can still be reached by bytes
-            nonlocal at
-            while at < to:
-                at += 1
-                if best[at - 1] + self.fallback > best[at]:
-                    best[at], back[at] = best[at - 1] + self.fallback, (at - 1, -1)
-
-        for end, (length, i, score) in self.automaton.iter(shown):
-            reach(end)
-            start = end + 1 - length
-            if best[start] + score > best[end + 1]:
-                best[end + 1], back[end + 1] = best[start] + score, (start, i)
-        reach(n)
+        n, pairs = len(shown), self.pairs
+        last: list[str | None] = [None] * (n + 1)
+        for end, piece in self.automaton.iter(shown):
+            if last[end + 1] is None:
+                pair = last[end + 1 - len(piece)], piece
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = pairs[pair] = (len(piece) == 1 or self.split(piece) is not None) and (pair[0] is None or self.side_by_side(*pair))
+                if fits:
+                    last[end + 1] = piece
         ids: list[int] = []
         while n:
-            start, i = back[n]
-            ids += [i] if i >= 0 else [self.byte_ids[b] for b in reversed(word[start:n].encode())]
-            n = start
+            piece = last[n]
+            ids += [self.ids[piece]] if piece else [self.byte_ids[b] for b in reversed(word[n - 1].encode())]
+            n -= len(piece or "-")
         return tuple(reversed(ids))
 
     def encode(self, text: str) -> list[int]:
         if len(self.known) > MOST_WORDS:
             self.known.clear()
+            self.pairs.clear()
         ids: list[int] = []
         known = self.known
-        for word in _WORDS.findall(text):
+        for word in _WORDS.findall(text and self.prefix + text):
             found = known.get(word)
             if found is None:
                 found = known[word] = self.word(word)
@@ -97,7 +125,7 @@ class PieceCodec:
         return ids
 
     def decode(self, ids: Sequence[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode()
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode().removeprefix(self.prefix)
 
 
 def read_model(path: str | None = None) -> bytes:
