@@ -1,12 +1,13 @@
 """Link the tool calls of chats with their results, order them, check their arguments and write them out.
 
-Calls and results meet in a hash join on their identifier. A call may need the results of earlier calls;
+Calls and results meet in a hash join on their chat and identifier, as chats reuse identifiers. A call may need the results of earlier calls;
 its step is one more than the latest of theirs, found round by round with joins, so no conversation is
 ever gathered in one task. Arguments are checked against a table of parameters and written as canonical
 JSON: keys sorted, no blanks.
 
 Odd input: a call without a result keeps a null result, a result without a call is left out; of several
-results the first in the chat counts, and so does the first of calls that share an identifier; calls that
+results the first in the chat counts, and so does the first of calls that share an identifier in a chat; messages without a
+conv_id count as one chat; calls that
 need each other in a circle, or need a call that does not exist, have no step; arguments that are not a
 JSON object are invalid and written as null.
 """
@@ -23,20 +24,26 @@ ACCEPTED = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DE
 
 
 def _first(messages: DataFrame, kind: str, columns: list[str]) -> DataFrame:
-    """The earliest message of a kind for each identifier."""
+    """The earliest message of a kind for each identifier of each chat."""
     picked = F.min_by(F.struct(*columns), F.struct("turn", *[c for c in columns if c not in ("turn", "needs")])).alias("_m")
-    return messages.where((F.col("kind") == kind) & F.col("call_id").isNotNull()).groupBy("call_id").agg(picked).select("call_id", "_m.*")
+    return messages.where((F.col("kind") == kind) & F.col("call_id").isNotNull()).groupBy("conv_id", "call_id").agg(picked).select("conv_id", "call_id", "_m.*")
+
+
+def _join(left: DataFrame, right: DataFrame, how: str, key: str = "call_id") -> DataFrame:
+    """Join on the chat, null or not, and ``key``."""
+    right = right.withColumnsRenamed({"conv_id": "_conv", key: "_key"})
+    return left.join(right, left["conv_id"].eqNullSafe(right["_conv"]) & (left[key] == right["_key"]), how).drop("_conv", "_key")
 
 
 def steps(calls: DataFrame) -> DataFrame:
-    """(call_id, step): 0 for calls that need nothing, else one more than the latest step they need."""
-    waiting = spool(calls.select("call_id", F.explode("needs").alias("needed")).where("needed is not null").distinct(), "needs")
-    done = spool(calls.join(waiting, "call_id", "left_anti").select("call_id", F.lit(0).alias("step")), "steps")
+    """(conv_id, call_id, step): 0 for calls that need nothing, else one more than the latest step they need."""
+    waiting = spool(calls.select("conv_id", "call_id", F.explode("needs").alias("needed")).where("needed is not null").distinct(), "needs")
+    done = spool(_join(calls, waiting, "left_anti").select("conv_id", "call_id", F.lit(0).alias("step")), "steps")
     every, step = done, 0
     while waiting.limit(1).count() and done.limit(1).count():
         step += 1
-        left = spool(waiting.join(done.select(F.col("call_id").alias("needed")), "needed", "left_anti"), "needs")
-        done = spool(waiting.select("call_id").distinct().join(left, "call_id", "left_anti").select("call_id", F.lit(step).alias("step")), "steps")
+        left = spool(_join(waiting, done.select("conv_id", F.col("call_id").alias("needed")), "left_anti", "needed"), "needs")
+        done = spool(_join(waiting.select("conv_id", "call_id").distinct(), left, "left_anti").select("conv_id", "call_id", F.lit(step).alias("step")), "steps")
         every, waiting = every.unionByName(done), left
     return every
 
@@ -65,9 +72,9 @@ def linked(messages: DataFrame, parameters: DataFrame) -> DataFrame:
 
     ``messages`` has conv_id, turn, kind (call or result), call_id, tool, arguments, needs and text.
     """
-    calls = spool(_first(messages, "call", ["turn", "conv_id", "tool", "arguments", "needs"]), "calls")
-    results = _first(messages, "result", ["turn", "text"]).select("call_id", F.col("text").alias("result"), F.lit(True).alias("answered"))
-    whole = checked(calls, parameters).join(results, "call_id", "left").join(steps(calls), "call_id", "left")
+    calls = spool(_first(messages, "call", ["turn", "tool", "arguments", "needs"]), "calls")
+    results = _first(messages, "result", ["turn", "text"]).select("conv_id", "call_id", F.col("text").alias("result"), F.lit(True).alias("answered"))
+    whole = _join(_join(checked(calls, parameters), results, "left"), steps(calls), "left")
     listed = lambda c: F.to_json(F.array(c), {"ignoreNullFields": "false"})
     text = lambda c: F.when(F.col(c).isNull(), F.lit("null")).otherwise(listed(c).substr(F.lit(2), F.length(listed(c)) - 2))
     parts = [F.lit('{"arguments":'), F.coalesce("arguments", F.lit("null")), F.lit(',"id":'), text("call_id"), F.lit(',"name":'), text("tool"),
