@@ -39,13 +39,22 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
 )
-#: Published token formats: code-hosting tokens, chat tokens, private key blocks.
+#: Published token formats: code-hosting tokens and chat tokens.
 TOKEN_RULES = (
-    Rule("repo_token", r"gh[opsu]_[A-Za-z0-9]+", 0, 40),
-    Rule("chat_token", r"xox[abp]-[A-Za-z0-9-]+", 0, 20),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("repo_token", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
+    Rule("scoped_repo_token", r"github_pat_[A-Za-z0-9_]+", 0, 40),
+    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
 )
-RULES = BASE_RULES + TOKEN_RULES
+#: A line break as such or written as an escape, with what may stand around it in quoted or indented keys.
+_BREAK = r"(?:[\s\x22',>]|\\+[nrt])"
+#: A private key from its BEGIN line to its END line; without one, its header lines and all base64 lines that follow.
+KEY_RULE = Rule("private_key", (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}*+[A-Z][A-Za-z-]*+: [^\r\n\\]*+)*+"
+    rf"(?:{_BREAK}*+(?:[A-Za-z0-9+/=]{{40,}}+|[A-Za-z0-9+/=]++(?=[\x20\t\x22',]*+(?:[\r\n\\]|(?![\s\S])))))*+)"))
+#: The key comes first: masking a part of it would hide the rest from its rule.
+RULES = (KEY_RULE, *BASE_RULES, *TOKEN_RULES)
 
 #: Choices of strings beyond this number are not followed further.
 _MOST_STRINGS = 64
