@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm import jaccard, mixing, pieces, quality, repeats, secrets, tokenfiles, topk, warc
+from signalframe.llm import jaccard, mixing, phraseindex, pieces, quality, repeats, secrets, tokenfiles, topk, warc
+from signalframe.storage import spool
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -65,3 +66,12 @@ def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return topk.top_products(_table(spark, tables, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that a ten-word phrase of a benchmark item covers, and a digest of those items."""
+    index = phraseindex.build_index(_table(spark, tables, "documents"))
+    matches = spool(phraseindex.find_phrases(index, _table(spark, tables, "benchmark")), "phrase-matches")
+    return phraseindex.contaminated(index, matches).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
