@@ -9,8 +9,8 @@ are one window per positive.
 Work is cut into cells of one group of anchors and one stripe of blocks; each returns the best few per window, so
 no task holds more than a cell and nothing grows with the number of copies of a vector.
 
-Odd input: rows without an id, label or vector, or with a null or non-finite component, take no part; vectors of
-another dimension than the anchor are no candidates; equal scores go to the smaller id.
+Odd input: rows without an id, label or vector, or with an empty one or a null or non-finite component, take no part; vectors of
+another dimension than the anchor are no candidates; equal scores go to the smaller id; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def whole_vectors(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     return (vectors.where("vec_id is not null and label is not null and embedding is not null").where(usable)
             .select("vec_id", F.col("label").cast("long").alias("label"), F.coalesce(is_anchor, F.lit(False)).alias("asked"),
                     F.transform(x, lambda e: F.floor(e.cast("double") * SCALE)).alias("v"))
-            .withColumn("dim", F.size("v")))
+            .withColumn("dim", F.size("v")).where("dim > 0"))
 
 
 def _matrix(values: pa.Array, dim: int) -> np.ndarray:
