@@ -8,6 +8,7 @@ stage's tasks and nothing more. All stages but the last return the columns they
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.llm import jaccard, mixing, pieces, quality, secrets
 from signalframe.storage import spool
@@ -22,9 +23,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id; of rows equal in id and text, one."""
     groups = jaccard.near_duplicates(docs, DUPLICATE_PERCENT, DUPLICATE_WORDS)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # few ids name several rows, so only those rows are compared by their text
+    shared = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    return kept.join(shared, same, "left_anti").unionByName(kept.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

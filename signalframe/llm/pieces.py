@@ -31,8 +31,8 @@ from signalframe.runtime import ensure_on_workers
 
 BLANK = "▁"
 MODEL = "piece_bpe_32k.model"
-#: Distinct words remembered per task.
-MOST_WORDS = 200_000
+#: Characters of the distinct words that a task remembers.
+MOST_CHARACTERS = 1 << 20
 _WORDS = re.compile(" *[^ ]+| +$")
 
 
@@ -60,6 +60,7 @@ class PieceCodec:
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.characters = 0
 
     def split(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge gives this one, or None if merges never lead to it."""
@@ -112,15 +113,17 @@ class PieceCodec:
         return tuple(reversed(ids))
 
     def encode(self, text: str) -> list[int]:
-        if len(self.known) > MOST_WORDS:
+        if self.characters > MOST_CHARACTERS:
             self.known.clear()
             self.pairs.clear()
+            self.characters = 0
         ids: list[int] = []
         known = self.known
         for word in _WORDS.findall(text and self.prefix + text):
             found = known.get(word)
             if found is None:
                 found = known[word] = self.word(word)
+                self.characters += len(word)
             ids += found
         return ids
 

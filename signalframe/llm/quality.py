@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalframe.llm.words import IS_WORD, Words, shingles, slices, split_words, text_buffer, totals
+from signalframe.llm.words import IS_WORD, SLICE_BYTES, Words, shingles, slices, split_words, text_buffer, totals
 from signalframe.runtime import ensure_on_workers
 
 BUCKETS = 1 << 15
@@ -58,6 +58,14 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray, n: int = NGRAM) -> tupl
     return bucket, within
 
 
+def ngram_parts(data: np.ndarray, offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Buckets and validity of all n-grams, at most ``size`` at a time, with the places where the texts begin and end among them."""
+    for at in range(0, len(data), size):
+        part = data[at:at + size + NGRAM - 1]
+        bucket, within = ngram_buckets(part, np.clip(offsets - at, 0, len(part)))
+        yield bucket, within, np.clip(offsets - at, 0, len(bucket))
+
+
 def repeated_lines(words: Words) -> np.ndarray:
     """Per text, lines with a word that equal an earlier line of the text."""
     data, offsets = words.data, words.offsets
@@ -116,10 +124,12 @@ def measures(column: pa.Array, model: QualityModel | None) -> dict[str, np.ndarr
         bad = (n_words < LEAST_WORDS) | (100 * repeats > MOST_REPEAT_PERCENT * n_words)
         score = np.zeros(b - a)
         if model is not None:
-            bucket, within = ngram_buckets(own, edges)
-            full = np.append(within, np.zeros(len(own) - len(within), bool))
-            ratio = np.append(np.where(within, model.log_ratio[bucket], 0), np.zeros(len(own) - len(within)))
-            score = totals(ratio, edges) / np.maximum(totals(full, edges), 1)
+            counted = np.zeros(b - a)
+            for bucket, within, bounds in ngram_parts(own, edges):
+                score += totals(np.where(within, model.log_ratio[bucket], 0), bounds)
+                counted += totals(within, bounds)
+            # rounded, since the last bits of a sum depend on the texts before it
+            score = np.round(score / np.maximum(counted, 1), 9)
         kept = ~bad & (score >= (model.threshold if model else 0))
         for c, x in zip(RESULTS, (n_words, totals(IS_WORD[own] & _STARTS_CHARACTER[own], edges), totals(_IS_SYMBOL[own], edges),
                                   repeated_lines(words), repeats, bad, score, kept), strict=True):
@@ -153,10 +163,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> Qu
             chosen = np.isin(batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False), trusted)
             for a, b in slices(offsets):
                 own, edges = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                bucket, within = ngram_buckets(own, edges)
-                raw += np.bincount(bucket[within], minlength=BUCKETS)
-                of_target = np.repeat(chosen[a:b], np.diff(edges))[:len(within)] & within
-                target += np.bincount(bucket[of_target], minlength=BUCKETS)
+                for bucket, within, bounds in ngram_parts(own, edges):
+                    raw += np.bincount(bucket[within], minlength=BUCKETS)
+                    of_target = np.repeat(chosen[a:b], np.diff(bounds)) & within
+                    target += np.bincount(bucket[of_target], minlength=BUCKETS)
         some = np.flatnonzero(raw)
         yield pa.record_batch([some, raw[some], target[some]], names=["bucket", "raw", "target"])
 

@@ -2,20 +2,19 @@
 
 A word is a run of bytes other than the blank and the control characters 0x09 to 0x0D; the texts are
 UTF-8, where those bytes never occur inside a longer character, so bytes and characters agree on it.
-Texts are handled in slices of about a megabyte so that the numpy arrays stay small whatever the size
-of an Arrow batch.
+Texts are handled in small slices, and a long text is hashed in parts of fixed size, so that the numpy arrays
+stay small whatever the size of an Arrow batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 WORD_CLASS = r"[^\x20\x09-\x0D]+"
 
 IS_WORD = np.ones(256, dtype=bool)
@@ -38,30 +37,65 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _BASE, dtype=np.uint64), np.full(n, pow(_BASE, -1, 2**64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_PART_BITS = 16
+_PART = 1 << _PART_BITS
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """1, base, base squared and so on, ``n`` numbers modulo 2 to the 64."""
+    powers = np.full(n, base % 2**64, dtype=np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+_UP, _DOWN = _powers(_BASE, _PART), _powers(pow(_BASE, -1, 2**64), _PART)
 
 
 class PrefixHash:
     """Hashes of any byte ranges of one buffer; equal bytes give equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(len(data)).bit_length())
-        up, self._down = _powers(size)
-        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=self._sums[1:])
+        self._data = data
+        parts = len(data) // _PART + 1
+        self._up, self._down = (_powers(pow(b, _PART, 2**64), parts) for b in (_BASE, pow(_BASE, -1, 2**64)))
+
+    def _parts(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Sums of the weighted bytes before each place, part by part; neighbouring parts share a place."""
+        before = np.uint64(0)
+        for k in range(len(self._up)):
+            own = self._data[k * _PART:(k + 1) * _PART]
+            sums = np.zeros(len(own) + 1, dtype=np.uint64)
+            np.cumsum(_BYTE_VALUES[own] * _UP[:len(own)], out=sums[1:])
+            sums *= self._up[k]
+            sums += before
+            yield k * _PART, sums
+            before = sums[-1]
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        h = (self._sums[ends] - self._sums[starts]) * self._down[starts]
+        found = []
+        for places in (starts, ends):
+            order = None if (places[1:] >= places[:-1]).all() else np.argsort(places, kind="stable")
+            found.append((places if order is None else places[order], order, np.empty(len(places), np.uint64)))
+        for first, sums in self._parts():
+            for places, _, out in found:
+                a, b = np.searchsorted(places, (first, first + len(sums)))
+                out[a:b] = sums[places[a:b] - first]
+        sums = []
+        for _, order, out in found:
+            if order is not None:
+                out[order] = out.copy()
+            sums.append(out)
+        h = (sums[1] - sums[0]) * self._weights(starts)
         return mix(h + (ends - starts).astype(np.uint64))
 
+    def _weights(self, starts: np.ndarray) -> np.ndarray:
+        return _DOWN[starts & (_PART - 1)] * self._down[starts >> _PART_BITS]
+
     def windows(self, size: int) -> np.ndarray:
         """Hash of every range of ``size`` bytes, by its start."""
-        n = len(self._sums) - size
-        return mix((self._sums[size:] - self._sums[:n]) * self._down[:n])
+        sums = np.concatenate([own[:_PART] for _, own in self._parts()])[:len(self._data) + 1]
+        n = max(len(sums) - size, 0)
+        return mix((sums[size:] - sums[:n]) * self._weights(np.arange(n)))
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
