@@ -57,25 +57,22 @@ def md5_prefix_int(c: Column, hex_digits: int = 8) -> Column:
     return F.conv(F.substring(F.md5(c.cast("string")), 1, hex_digits), 16, 10).cast("bigint")
 
 
-def flatten_struct(df, column: str):
-    """Replace a struct (or map with known keys) column by ``<column>.<field>`` columns.
+def flatten_struct(df, column: str, keys=None):
+    """Replace a struct or map column by ``<column>.<field>`` columns.
 
-    A struct gives one column per field; a map gives one column per key found in the data (keys are
-    a short list: one distinct query).  Rows whose value is null give nulls.
+    A struct gives one column per field.  A map gives one per key of ``keys``, or per key found in the
+    data when none are named.  Rows whose value is null give nulls.
     """
     field_type = df.schema[column].dataType
-    if field_type.typeName() == "struct":
-        names = [f.name for f in field_type.fields]
-        values = [F.col(column).getField(n) for n in names]
+    if keys is not None:
+        names = list(keys)
+    elif field_type.typeName() == "struct":
+        names = field_type.names
     else:
-        keys = (df.select(F.explode(F.map_keys(F.col(column))).alias("k")).distinct()
-                  .orderBy("k").limit(10_001).collect())
-        if len(keys) > 10_000:
-            raise ValueError(f"{column}: more than 10000 distinct keys")
-        names = [r["k"] for r in keys]
-        values = [F.col(column).getItem(n) for n in names]
+        found = df.select(F.explode(F.map_keys(F.col(column))).alias("k")).distinct()
+        names = sorted(r["k"] for r in found.collect())
     rest = [F.col(c) for c in df.columns if c != column]
-    return df.select(*rest, *[v.alias(f"{column}.{n}") for v, n in zip(values, names)])
+    return df.select(*rest, *[F.col(column)[n].alias(f"{column}.{n}") for n in names])
 
 
 def histogram(df, value: str, width: float, keys=()):

@@ -94,31 +94,18 @@ def chi2_sf(x: float, df: float) -> float:
 
 def anova_two_groups_p(n1, m1, v1, n0, m0, v0) -> float | None:
     """One-way ANOVA p-value of two groups from their sizes, means and sample variances."""
-    if not n1 or not n0 or n1 + n0 < 3 or v1 is None or v0 is None:
+    if not n1 or not n0 or n1 + n0 < 3:
         return None
     n = n1 + n0
     grand = (n1 * m1 + n0 * m0) / n
     between = n1 * (m1 - grand) ** 2 + n0 * (m0 - grand) ** 2
-    within = (n1 - 1) * v1 + (n0 - 1) * v0
+    # a single row has no variance and adds nothing
+    within = (n1 - 1) * (v1 or 0.0) + (n0 - 1) * (v0 or 0.0)
     if within <= 0:
         return None
     return f_sf(between / (within / (n - 2)), 1.0, n - 2.0)
 
 
-def chi_square_p(table: list[list[float]]) -> float | None:
-    """Pearson chi-square test of independence p-value of a rows x columns count table."""
-    rows = [r for r in table if sum(r) > 0]
-    if len(rows) < 2:
-        return None
-    cols = [j for j in range(len(rows[0])) if sum(r[j] for r in rows) > 0]
-    if len(cols) < 2:
-        return None
-    total = sum(sum(r[j] for j in cols) for r in rows)
-    stat = 0.0
-    for r in rows:
-        rs = sum(r[j] for j in cols)
-        for j in cols:
-            cs = sum(rr[j] for rr in rows)
-            e = rs * cs / total
-            stat += (r[j] - e) ** 2 / e
-    return chi2_sf(stat, (len(rows) - 1) * (len(cols) - 1))
+def chi_square_p(stat: float | None, levels: int, classes: int = 2) -> float | None:
+    """Pearson chi-square test of independence p-value, None with a single level or class."""
+    return None if stat is None or levels < 2 or classes < 2 else chi2_sf(stat, (levels - 1) * (classes - 1))

@@ -2,25 +2,24 @@
 
 ``percentile``/``median`` aggregates keep every distinct value of a group in one task's buffer, so a
 single very active person (or a global quantile, where the whole table is one group) would end up in
-one task.  Here exact linearly-interpolated quantiles come from two passes:
+one task.  Here exact linearly-interpolated quantiles come from running counts:
 
-1. per group: count, sample deviation and a mergeable quantile sketch (``percentile_approx``) giving
-   values just below and just above each wanted quantile;
-2. per group: the exact number of values below the lower bracket and the (few) values inside the
-   bracket; the wanted order statistics are picked from those.
-
-Groups with fewer than ``8 * accuracy`` values skip the sketch and keep all their values (a bounded
-buffer); larger groups keep about ``8 / accuracy`` of their values per quantile.
+1. equal values of a group become one row with their number, so a value that many rows share costs
+   one row;
+2. these rows are dealt to tasks by ranges of (group, value); a large group simply spans several;
+3. the number of rows before each value is its running count within the task's share plus the sizes
+   of the group's earlier shares, and the values whose counts enclose a wanted rank are picked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.columns import nan_to_null
+from signalframe.storage import spool
 
 
 def to_long(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
@@ -35,90 +34,65 @@ def to_long(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
 
 
 def grouped_quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                           value: str = "v", accuracy: int = 10000,
-                           with_std: bool = True) -> DataFrame:
+                           value: str = "v", with_std: bool = True) -> DataFrame:
     """Exact quantiles per group of a long table.
 
     Returns ``keys + [n, std (optional), q0, q1, ...]`` with ``qi`` the linearly interpolated
     ``probs[i]`` quantile (the pandas / SQL ``quantile_cont`` definition).
     """
     keys = list(keys)
-    eps = 1.0 / accuracy
-    lo_f = [max(0.0, p - 4 * eps) for p in probs]
-    hi_f = [min(1.0, p + 4 * eps) for p in probs]
-    small_limit = 8 * accuracy
-    aggs = [F.count(value).alias("n"),
-            F.percentile_approx(value, lo_f + hi_f, accuracy).alias("_b")]
-    if with_std:
-        aggs.append(F.stddev_samp(value).alias("std"))
-    sketch = long.groupBy(*keys).agg(*aggs)
-    inf = F.lit(float("inf"))
-    small = F.col("n") < small_limit
-    k = len(probs)
-    bound_cols = []
-    for i in range(k):
-        bound_cols.append(F.when(small, -inf).otherwise(F.col("_b")[i]).alias(f"_lo{i}"))
-        bound_cols.append(F.when(small, inf).otherwise(F.col("_b")[k + i]).alias(f"_hi{i}"))
-    bounds = sketch.select(*keys, *bound_cols)
-    joined = _join_on_keys(long, bounds, keys)
-    picks = []
-    for i in range(k):
-        lo, hi, v = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(value)
-        picks.append(F.count(F.when(v < lo, 1)).alias(f"_below{i}"))
-        picks.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_cand{i}"))
-    exact = joined.groupBy(*keys).agg(*picks)
-    out = _join_on_keys(sketch.drop("_b"), exact, keys)
-    q_cols = [_pick(F.lit(p), F.col("n"), F.col(f"_below{i}"), F.col(f"_cand{i}")).alias(f"q{i}")
-              for i, p in enumerate(probs)]
-    keep = keys + ["n"] + (["std"] if with_std else [])
-    return out.select(*keep, *q_cols)
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where a null key matches a null key (a null group is a group)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else (cond & c)
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
-def _pick(p: Column, n: Column, below: Column, cand: Column) -> Column:
-    r = p * (n - 1)
-    f = F.floor(r).cast("bigint")
-    c = F.ceil(r).cast("bigint")
-    i_f = (f - below + 1).cast("int")
-    i_c = (c - below + 1).cast("int")
-    lo_v = F.try_element_at(cand, i_f)
-    hi_v = F.try_element_at(cand, i_c)
-    bracketed = (i_f >= 1) & (i_c <= F.size(cand))
-    value = lo_v + (r - f) * (hi_v - lo_v)
-    return (F.when(n == 0, F.lit(None).cast("double"))
-             .when(bracketed, value)
-             .otherwise(F.raise_error(F.lit("quantile bracket missed; raise accuracy")).cast("double")))
+    counts = (long.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+                  .agg(F.count(F.lit(1)).alias("_c")))
+    # groups as one key: a null group is a group
+    dealt = counts.select(F.struct(*keys).alias("_k"), "_v", "_c").repartitionByRange("_k", "_v")
+    rows = spool(dealt.withColumn("_share", F.spark_partition_id()), "value-counts")
+
+    shares = rows.groupBy("_k", "_share").agg(F.sum("_c").alias("_n"), F.sum(F.col("_c") * F.col("_v")).alias("_s"),
+                                              F.count(F.lit(1)).alias("_d"))
+    group = Window.partitionBy("_k")
+    earlier = group.orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    shares = shares.select("_k", "_share", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                           F.sum("_n").over(group).alias("n"), (F.sum("_s").over(group) / F.sum("_n").over(group)).alias("_mean"),
+                           F.sum("_d").over(group).alias("_distinct"))
+    ahead = Window.partitionBy("_k", "_share").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("_ahead", F.coalesce(F.sum("_c").over(ahead), F.lit(0))).join(shares, ["_k", "_share"])
+    first = F.col("_before") + F.col("_ahead")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((first <= rank) & (rank < first + F.col("_c")), F.col("_v")))
+
+    picks = [F.first("n").alias("n"), F.first("_distinct").alias("_distinct"),
+             F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("_mean"), F.lit(2.0))).alias("_squares")]
+    for i, p in enumerate(probs):
+        rank = F.lit(float(p)) * (F.col("n") - 1)
+        picks += [at(F.floor(rank)).alias(f"_lo{i}"), at(F.ceil(rank)).alias(f"_hi{i}")]
+    found = placed.groupBy("_k").agg(*picks)
+    n = F.col("n")
+    std = F.when(n > 1, F.when(F.col("_distinct") == 1, F.lit(0.0)).otherwise(F.sqrt(F.col("_squares") / (n - 1))))
+    quantiles = []
+    for i, p in enumerate(probs):
+        rank, low, high = F.lit(float(p)) * (n - 1), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        quantiles.append((low + (rank - F.floor(rank)) * (high - low)).alias(f"q{i}"))
+    return found.select(*[F.col("_k")[k].alias(k) for k in keys], "n", *[std.alias("std")] * with_std, *quantiles)
 
 
 def grouped_stats(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
-                  probs: Sequence[float] = (0.25, 0.5, 0.75), accuracy: int = 10000,
-                  with_std: bool = True) -> DataFrame:
+                  probs: Sequence[float] = (0.25, 0.5, 0.75), with_std: bool = True) -> DataFrame:
     """Long result ``keys + [column, n, std, q0..]`` for every listed column."""
     long = to_long(df, keys, value_cols)
-    return grouped_quantiles_long(long, list(keys) + ["column"], probs, accuracy=accuracy,
-                                  with_std=with_std)
+    return grouped_quantiles_long(long, list(keys) + ["column"], probs, with_std=with_std)
 
 
 def quantiles_of(df: DataFrame, value_col: str, probs: Sequence[float],
-                 keys: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
+                 keys: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of one column, per group of ``keys`` (or over the whole table)."""
     long = (df.select(*keys, nan_to_null(F.col(value_col).cast("double")).alias("v"))
               .where(F.col("v").isNotNull()))
     if not keys:
         long = long.withColumn("_all", F.lit(1))
-        res = grouped_quantiles_long(long, ["_all"], probs, accuracy=accuracy, with_std=False)
+        res = grouped_quantiles_long(long, ["_all"], probs, with_std=False)
         return res.drop("_all")
-    return grouped_quantiles_long(long, list(keys), probs, accuracy=accuracy, with_std=False)
+    return grouped_quantiles_long(long, list(keys), probs, with_std=False)
 
 
 def grouped_mode(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalframe.functions.columns import md5_prefix_int
+from signalframe.operators import metrics as MT
 from signalframe.operators import models as MD
+from signalframe.operators.quantiles import grouped_stats
 from signalframe.plans import aggregate as AG
 from signalframe.plans import cohort as CH
 from signalframe.plans import demographics as D
-from signalframe.storage import cut_lineage, spool
+from signalframe.plans import gait as G
+from signalframe.storage import cut_lineage, run_path, spool, write_table
 
 PREDICTION_SCHEMA = "healthCode string, probability double, prediction int"
 
@@ -320,23 +323,57 @@ def compared_baselines(table: DataFrame, features: Sequence[str], k: int = 10) -
 # walking versus balance
 
 
-def walking_vs_balance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest separating walking from balance recordings by their window statistics, refit on all
-    labelled recordings of the active versions and applied to the passive version's recordings."""
-    stats = cut_lineage(AG.record_window_aggregates(spark, tables_dir))
-    features = [f.name for f in stats.schema.fields if f.dataType == T.DoubleType()]
-    active = stats.where(F.col("table_version") != AG.PASSIVE_VERSION).withColumn(
-        "target", F.when(F.col("test_type") == "walking", 1).otherwise(0))
-    passive = stats.where(F.col("table_version") == AG.PASSIVE_VERSION)
-    active = active.withColumn("split", F.when(md5_prefix_int(F.col("recordId")) % 5 == 0, F.lit(MD.TEST))
-                               .otherwise(F.lit(MD.TRAIN)))
-    schema = "recordId string, probability double, prediction int"
-    if active.limit(1).count() == 0:
-        return _empty(spark, schema)
-    medians = MD.train_medians(active, features)
-    model = MD.fit("forest", MD.median_impute(active, features, medians=medians), features)
-    scored = MD.scored(model, MD.median_impute(passive, features, medians=medians), features)
-    return scored.select("recordId", "probability", "prediction")
+def recording_statistics(rows: DataFrame) -> DataFrame:
+    """Median, deviation and interquartile range of every gait measure over all windows of a recording, resting ones too."""
+    measures = ["rotation_omega", *G.feature_columns()]
+    windows = rows.where("window is not null").dropDuplicates([*AG.RECORD_KEYS, "window"]).select(*AG.RECORD_KEYS, *measures)
+    windows = spool(windows, "recording-windows")
+    stats = grouped_stats(windows, AG.RECORD_KEYS, measures)
+    chosen = lambda c, value: F.max(F.when(F.col("column") == c, value))
+    wide = stats.groupBy(*AG.RECORD_KEYS).agg(*[
+        chosen(c, value).alias(f"{name}_{c}") for c in measures if "steps" not in c
+        for name, value in (("median", F.col("q1")), ("std", F.col("std")), ("iqr", F.col("q2") - F.col("q0")))])
+    # a recording without any measure still has windows
+    return windows.select(*AG.RECORD_KEYS).distinct().join(wide, AG.RECORD_KEYS, "left")
+
+
+def walking_detector(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(scores of the passive recordings, held-out report) of a forest that tells walking from balance tests.
+
+    ``stats`` has a row of measures per recording, version and test type.  The report holds ROC-AUC, log-loss and F1 on a
+    fifth of the labelled recordings; the forest that scores is then fitted on all of them.
+    """
+    spark, passive = stats.sparkSession, F.col("table_version") == AG.PASSIVE_VERSION
+    held_out = F.when(md5_prefix_int(F.col("recordId")) % 5 == 0, MD.TEST).otherwise(MD.TRAIN)
+    labelled = cut_lineage(stats.where(~passive).withColumn("target", (F.col("test_type") == "walking").cast("int")).withColumn("split", held_out))
+    measures = [f.name for f in stats.schema.fields if f.dataType == T.DoubleType()]
+    filled = {r["column_name"] for r in AG.null_fractions(labelled.select(*measures), drop_patterns=()).where("kept").collect()}
+    features = [c for c in measures if c in filled]
+
+    def scored(train: DataFrame, rows: DataFrame) -> DataFrame | None:
+        if not features or train.limit(1).count() == 0:
+            return None
+        medians = MD.train_medians(train.withColumn("split", F.lit(MD.TRAIN)), features)
+        model = MD.fit("forest", MD.median_impute(train, features, medians=medians), features)
+        return MD.scored(model, MD.median_impute(rows, features, medians=medians), features)
+
+    judged = scored(labelled.where(F.col("split") == MD.TRAIN), labelled.where(F.col("split") == MD.TEST))
+    if judged is None:
+        judged = _empty(spark, "target int, probability double, prediction int")
+    judged = cut_lineage(judged.select("target", "probability", "prediction"))
+    report = MT.roc_auc(judged, "target", "probability").crossJoin(MT.logloss_f1(judged, "target"))
+    found = scored(labelled, stats.where(passive))
+    if found is None:
+        return _empty(spark, "recordId string, probability double, prediction int"), report
+    return found.select("recordId", "probability", "prediction"), report
+
+
+def walking_vs_balance_classifier(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Probability that a passive recording is one of walking; the detector's held-out scores are written beside it."""
+    stats = spool(recording_statistics(G.window_feature_matrix(spark, tables_dir)), "recording-statistics")
+    found, report = walking_detector(stats)
+    write_table(report, report_path or run_path(spark, "walking-detector-report"))
+    return found
 
 
 # ----------------------------------------------------------------------------------------------

@@ -31,6 +31,10 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("birthYear", "int"), ("createdOn", "bigint"), ("healthCode", "string"),
         ("diagnosis", "string"), ("sex", "string"), ("dataGroups", "string"),
     ],
+    "model_scores": [
+        ("healthCode", "string"), ("recordId", "string"), ("model", "string"), ("scoredOn", "bigint"),
+        ("probability", "double"),
+    ],
 }
 
 FILE_COLUMNS = ("deviceMotion_walking_outbound", "deviceMotion_walking_rest",
@@ -55,7 +59,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class StudyTables:
-    """Lazy access to the six study tables below one folder."""
+    """Lazy access to the study tables below one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark

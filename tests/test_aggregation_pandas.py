@@ -171,25 +171,36 @@ def test_impute_and_scale_cohort(spark):
         assert sorted(scaled[c]) == pytest.approx(want)
 
 
-def test_balance_table_continuous_rows(spark):
+def test_balance_table_rows(spark):
     from signalframe.functions import stats as ST
     from signalframe.plans import cohort as CH
 
     tables = scale_dir("sf0.1")
     people = AG.aggregate_with_demographics(spark, tables).toPandas()
-    rows = people[people["class"].isin(["PD", "control"])]
+    matched = set(CH.caliper_matching(spark, tables).toPandas()["healthCode"])
     got = CH.cohort_balance_table(spark, tables).toPandas()
-    before = got[(got["view"] == "before") & got["level"].isna()].set_index("variable")
-    for var in ["age", "nrecords"]:
-        pd_v = rows.loc[rows["class"] == "PD", var].dropna().astype(float)
-        ct_v = rows.loc[rows["class"] == "control", var].dropna().astype(float)
-        assert before.loc[var, "pd_value"] == pytest.approx(pd_v.mean())
-        assert before.loc[var, "control_value"] == pytest.approx(ct_v.mean())
-        smd = abs(pd_v.mean() - ct_v.mean()) / math.sqrt((pd_v.var() + ct_v.var()) / 2)
-        assert before.loc[var, "smd"] == pytest.approx(smd)
-        p = ST.anova_two_groups_p(len(pd_v), pd_v.mean(), pd_v.var(), len(ct_v), ct_v.mean(), ct_v.var())
-        assert before.loc[var, "p_value"] == pytest.approx(p)
-    gender = got[(got["view"] == "before") & (got["variable"] == "gender")].set_index("level")
-    for level, grp in rows.groupby("gender"):
-        assert gender.loc[level, "pd_value"] == (grp["class"] == "PD").sum()
-        assert gender.loc[level, "control_value"] == (grp["class"] == "control").sum()
+    for view, rows in (("before", people), ("after", people[people["healthCode"].isin(matched)])):
+        sides = [rows[rows["class"] == c] for c in ("PD", "control")]
+        mine = got[got["view"] == view]
+        persons = mine[mine["variable"] == "persons"].iloc[0]
+        assert [persons["pd_n"], persons["control_n"]] == [s["healthCode"].nunique() for s in sides]
+        for var in ("age", "nrecords"):
+            row = mine[mine["variable"] == var].iloc[0]
+            a, b = (s[var].dropna().astype(float) for s in sides)
+            assert [row["pd_n"], row["control_n"]] == [len(a), len(b)]
+            assert [row["pd_mean"], row["control_sd"]] == pytest.approx([a.mean(), b.std()], nan_ok=True)
+            assert row["smd"] == pytest.approx(abs(a.mean() - b.mean()) / math.sqrt((a.var() + b.var()) / 2), nan_ok=True)
+            p = ST.anova_two_groups_p(len(a), a.mean(), a.var() if len(a) > 1 else None, len(b), b.mean(), b.var() if len(b) > 1 else None)
+            assert row["p_value"] == pytest.approx(p, nan_ok=True)
+        counts = pd.concat(sides).groupby(["gender", "class"]).size().unstack(fill_value=0)
+        expected = counts.sum(axis=1).to_numpy()[:, None] * counts.sum().to_numpy() / counts.to_numpy().sum()
+        stat = ((counts - expected) ** 2 / expected).to_numpy().sum()
+        gender = mine[mine["variable"] == "gender"].set_index("level")
+        assert set(gender.index) == set(counts.index)
+        for level in counts.index:
+            n, share = counts.loc[level], counts.loc[level] / counts.sum()
+            row = gender.loc[level]
+            assert [row["pd_n"], row["control_n"]] == [n["PD"], n["control"]]
+            assert [row["pd_percent"], row["control_percent"]] == pytest.approx([100 * share["PD"], 100 * share["control"]])
+            assert row["smd"] == pytest.approx(abs(share["PD"] - share["control"]) / math.sqrt((share * (1 - share)).mean()))
+            assert row["p_value"] == pytest.approx(ST.chi2_sf(stat, len(counts) - 1))

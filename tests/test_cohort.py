@@ -113,7 +113,8 @@ def test_test_p_values():
     sp = ((len(a) - 1) * np.var(a, ddof=1) + (len(b) - 1) * np.var(b, ddof=1)) / (len(a) + len(b) - 2)
     t = (np.mean(a) - np.mean(b)) / math.sqrt(sp * (1 / len(a) + 1 / len(b)))
     assert p == pytest.approx(ST.f_sf(t * t, 1, len(a) + len(b) - 2))
-    assert ST.chi_square_p([[10, 20], [20, 10]]) == pytest.approx(ST.chi2_sf(20 / 3, 1))
+    assert ST.chi_square_p(20 / 3, levels=2) == pytest.approx(ST.chi2_sf(20 / 3, 1))
+    assert ST.chi_square_p(0.0, levels=1) is None
 
 
 def newton_logistic(x, y, iters=50):

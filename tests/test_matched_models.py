@@ -25,3 +25,10 @@ def test_missing_classes_give_no_auc(spark, keep):
     table = spark.createDataFrame([("p", "V1", "train", 1, 0.5), ("q", "V1", "test", 0, 0.1)],
                                   "healthCode string, table_version string, split string, target int, a double").where(keep)
     assert all(r.cv_auc is None and r.test_auc is None for r in M.compared_baselines(table, ["a"], k=2).collect())
+
+
+def test_no_features_give_no_auc(spark):
+    table = spark.createDataFrame([("p", "V1", "train", 1, 60.0), ("q", "V1", "test", 0, 61.0)],
+                                  "healthCode string, table_version string, split string, target int, age double")
+    rows = M.compared_baselines(table, ["age"], k=2).collect()
+    assert len(rows) == 4 and all((r.features, r.train_rows, r.cv_auc) == (0, 1, None) for r in rows)
