@@ -119,19 +119,9 @@ def score_passive_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------------------------
 # searches
 
-GRIDS: dict[str, list[dict]] = {
-    "logistic": [{"regParam": 0.01}, {"regParam": 0.1}],
-    "forest": [{"numTrees": 50, "maxDepth": 4}, {"numTrees": 100, "maxDepth": 6}],
-    "boosted": [{"maxDepth": 2, "maxIter": 30}, {"maxDepth": 3, "maxIter": 50}],
-    "mlp": [{"hidden": [8]}, {"hidden": [16]}],
-}
 SCALED = {"logistic", "mlp"}
 
 
-def setting_text(params: dict) -> str:
-    return ",".join(f"{k}={v}" for k, v in sorted(params.items()))
-
-
 def folded_train(spark: SparkSession, tables_dir: str, k: int = 10):
     table, features = modelling_table(spark, tables_dir)
     raw = prepared(table, features, scale=False)
@@ -144,50 +134,6 @@ def folded_train(spark: SparkSession, tables_dir: str, k: int = 10):
     return folded, features
 
 
-def search_family(kind: str, settings: list[dict], data: DataFrame, features: Sequence[str],
-                  k: int) -> list[tuple]:
-    """Rows ``(model, setting, fold, fold_auc, best, test_auc)`` of one model family's grid."""
-    train = data.where(F.col("split") == MD.TRAIN)
-    test = data.where(F.col("split") == MD.TEST)
-
-    def run(params):
-        return MD.cross_validated_auc(kind, train, features, list(range(k)), **dict(params))
-
-    # settings run side by side, each with its folds in parallel: the fits are small, so keeping
-    # several Spark jobs in flight hides the per-job driver overhead
-    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
-        all_aucs = list(pool.map(run, settings))
-    results = []
-    for params, aucs in zip(settings, all_aucs):
-        vals = [a for _, a in aucs if a is not None]
-        results.append((params, aucs, sum(vals) / len(vals) if vals else None))
-    best_i = None
-    for i, (_, _, mean) in enumerate(results):
-        if mean is not None and (best_i is None or mean > results[best_i][2]):
-            best_i = i
-    test_auc = None
-    if best_i is not None and test.limit(1).count() > 0:
-        model = MD.fit(kind, train, features, **dict(results[best_i][0]))
-        test_auc = MD.auc_of(MD.scored(model, test, features))
-    return [(kind, setting_text(params), int(fold), auc, i == best_i, test_auc if i == best_i else None)
-            for i, (params, aucs, _) in enumerate(results) for fold, auc in aucs]
-
-
-def grid_search_cv(spark: SparkSession, tables_dir: str, k: int = 10,
-                   grids: dict[str, list[dict]] | None = None) -> DataFrame:
-    """Per model family and setting: AUC on each of ``k`` stratified folds of the training persons;
-    the best setting (highest mean fold AUC, first in grid order on ties) is refit on all training
-    persons and scored on the test persons.  Families are searched side by side."""
-    grids = grids or GRIDS
-    folded, features = folded_train(spark, tables_dir, k)
-    with ThreadPoolExecutor(max_workers=len(grids)) as pool:
-        parts = list(pool.map(lambda item: search_family(item[0], item[1], folded[item[0] in SCALED],
-                                                         features, k), grids.items()))
-    out = [row for part in parts for row in part]
-    schema = "model string, setting string, fold int, fold_auc double, best boolean, test_auc double"
-    return spark.createDataFrame(out, schema)
-
-
 def learning_curve(spark: SparkSession, tables_dir: str, k: int = 10, kind: str = "logistic") -> DataFrame:
     """Mean train and validation AUC over ``k`` folds at training fractions 0.1 .. 1.0.
 
@@ -239,35 +185,6 @@ def learning_curve(spark: SparkSession, tables_dir: str, k: int = 10, kind: str
     return spark.createDataFrame(out, "fraction double, n_train bigint, train_auc double, valid_auc double")
 
 
-def feature_elimination_cv(spark: SparkSession, tables_dir: str, k: int = 10, min_features: int = 20,
-                           drop_fraction: float = 0.5) -> DataFrame:
-    """Recursive feature elimination with a forest: at each step the least important features (by
-    the forest fitted on all training persons) are dropped, and the subset is scored by ``k``-fold
-    cross-validated AUC; stops at ``min_features``.  One row per step, the best subset flagged."""
-    folded, features = folded_train(spark, tables_dir, k)
-    train = folded[False].where(F.col("split") == MD.TRAIN)
-    current = list(features)
-    steps = []
-    has_rows = train.limit(1).count() > 0
-    while True:
-        aucs = MD.cross_validated_auc("forest", train, current, list(range(k)), numTrees=30) if has_rows else []
-        vals = [a for _, a in aucs if a is not None]
-        steps.append((len(current), sum(vals) / len(vals) if vals else None, ",".join(current)))
-        if len(current) <= min_features or not has_rows:
-            break
-        model = MD.fit("forest", train, current, numTrees=30)
-        imp = model.featureImportances.toArray().tolist()
-        keep = max(min_features, int(len(current) * (1.0 - drop_fraction)))
-        ranked = sorted(zip(current, imp), key=lambda t: (-t[1], t[0]))[:keep]
-        current = [c for c in current if c in {f for f, _ in ranked}]
-    best = None
-    for i, (_, auc, _) in enumerate(steps):
-        if auc is not None and (best is None or auc > steps[best][1]):
-            best = i
-    rows = [(n, auc, i == best, feats) for i, (n, auc, feats) in enumerate(steps)]
-    return spark.createDataFrame(rows, "n_features int, cv_auc double, best boolean, features string")
-
-
 # ----------------------------------------------------------------------------------------------
 # matched cohort
 
@@ -285,9 +202,14 @@ def matched_cohort_models(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
     Only gait measures are features: the matching has already balanced age.
     """
+    return compared_baselines(*matched_table(spark, tables_dir), k)
+
+
+def matched_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """Modelling table of the matched persons, and its features."""
     matched = CH.caliper_matching(spark, tables_dir).select("healthCode")
     people = spool(AG.per_person_measures(spark, tables_dir).join(matched, "healthCode", "left_semi"), "matched-people")
-    return compared_baselines(*modelling_table(spark, tables_dir, people=people), k)
+    return modelling_table(spark, tables_dir, people=people)
 
 
 def compared_baselines(table: DataFrame, features: Sequence[str], k: int = 10) -> DataFrame:
