@@ -79,6 +79,10 @@ def segments(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, kmer[starts], prefix
 
 
+#: Prime and factor that scatter document ids over groups, on both sides of a join.
+_PRIME, _FACTOR = 2**31 - 1, 1_103_515_245
+
+
 def _first_of(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of each row's key, and the smallest document of each key."""
     order = np.argsort(keys)
@@ -90,7 +94,7 @@ def _first_of(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _marks(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
     """Ranges to remove, packed per group of documents."""
-    group = docs % buckets
+    group = docs % _PRIME * _FACTOR % _PRIME % buckets
     order = np.argsort(group, kind="stable")
     table = np.stack([docs, starts, ends]).astype(np.int64)[:, order]
     cuts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0)) if len(docs) else []
@@ -395,7 +399,9 @@ def _settle(facts: list[bytes], texts: list[bytes]) -> tuple[np.ndarray, np.ndar
 
 
 def _by_group(docs: DataFrame, buckets: int) -> GroupedData:
-    return docs.select("doc_id", "text", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("long").alias("bucket")).groupBy("bucket")
+    """Documents in groups of about equal size whatever the steps of their ids; those without an id go by their text."""
+    group = F.pmod("doc_id", F.lit(_PRIME)) * F.lit(_FACTOR) % F.lit(_PRIME) % F.lit(buckets)
+    return docs.select("doc_id", "text", F.coalesce(group, F.pmod(F.xxhash64("text"), F.lit(buckets))).cast("long").alias("bucket")).groupBy("bucket")
 
 
 def bucket_contents(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:

@@ -56,15 +56,14 @@ def checked(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     """
     rules = parameters.groupBy("tool").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("_rules"))
     patterns = F.create_map(*[F.lit(x) for pair in ACCEPTED.items() for x in pair])
-    given = F.from_json("arguments", "map<string,string>")
-    kind = lambda name: F.schema_of_variant(F.try_parse_json(F.to_json(F.try_variant_get("_json", F.concat(F.lit("$['"), name, F.lit("']")), "variant"))))
-    holds = F.forall("_rules", lambda r: F.when(F.array_contains(F.map_keys(given), r["parameter"]),
-                                                F.coalesce(F.regexp_like(kind(r["parameter"]), F.concat(F.lit("^("), patterns[r["type"]], F.lit(")$"))), F.lit(False)))
+    given = F.transform_values(F.from_json("arguments", "map<string,variant>"), lambda _, value: F.schema_of_variant(value))
+    holds = F.forall("_rules", lambda r: F.when(F.array_contains(F.map_keys("_given"), r["parameter"]),
+                                                F.coalesce(F.regexp_like(F.col("_given")[r["parameter"]], F.concat(F.lit("^("), patterns[r["type"]], F.lit(")$"))), F.lit(False)))
                      .otherwise(~r["required"]))
-    known = F.size(F.array_except(F.map_keys(given), F.col("_rules")["parameter"])) == 0
-    return (calls.withColumn("_json", F.try_parse_json("arguments")).join(rules, "tool", "left")
+    known = F.size(F.array_except(F.map_keys("_given"), F.col("_rules")["parameter"])) == 0
+    return (calls.withColumn("_json", F.try_parse_json("arguments")).withColumn("_given", given).join(rules, "tool", "left")
             .withColumn("valid", F.coalesce(F.schema_of_variant("_json").startswith("OBJECT") & holds & known, F.lit(False)))
-            .withColumn("arguments", F.when(F.schema_of_variant("_json").startswith("OBJECT"), F.to_json("_json"))).drop("_rules", "_json"))
+            .withColumn("arguments", F.when(F.schema_of_variant("_json").startswith("OBJECT"), F.to_json("_json"))).drop("_rules", "_json", "_given"))
 
 
 def linked(messages: DataFrame, parameters: DataFrame) -> DataFrame:

@@ -87,11 +87,13 @@ def with_references(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     joined back.
     """
     payload = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.unhex(F.sha1(payload)).alias("sha"))
+    sha = F.unhex(F.sha1(payload))
+    digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", sha.alias("sha"))
     latest = (digests.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("_least"))
               .where("_least < refers_to").drop("_least"))
-    revisits = digests.join(latest, "sha").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    revisits = digests.join(latest, "sha").where("page_id < refers_to").select("page_id", "sha", "refers_to").distinct()
+    # pages that share an id keep their own payloads
+    return pages.select("page_id", "url", "html", sha.alias("sha")).join(revisits, ["page_id", "sha"], "left").drop("sha")
 
 
 def write_bundles(pages: DataFrame, folder: str | None = None, least_bytes: int = 0,
