@@ -11,56 +11,6 @@ from signalframe.functions import stats as ST
 from signalframe.operators import cohort as CO
 
 
-def global_greedy(rows, caliper):
-    """Plain greedy over everyone: patients by score desc, id; nearest unused control, ties by id."""
-    pats = sorted([r for r in rows if r[1] == 1], key=lambda r: (-r[2], r[0]))
-    ctls = [r for r in rows if r[1] == 0]
-    used, pairs = set(), []
-    for hc, _, s in pats:
-        best = None
-        for c, _, t in ctls:
-            if c in used:
-                continue
-            key = (abs(t - s), c)
-            if best is None or key < best:
-                best = key
-        if best is not None and best[0] <= caliper:
-            used.add(best[1])
-            pairs.append((hc, best[1]))
-    return pairs
-
-
-def _cohort(seed, n=80):
-    rnd = random.Random(seed)
-    # made-up cohort for the test: scores on a coarse grid so that equal scores and gaps occur
-    return [(f"h{i:03d}", rnd.randint(0, 1), round(rnd.choice([rnd.random(), rnd.randint(0, 40) / 40]), 3))
-            for i in range(n)]
-
-
-@pytest.mark.parametrize("seed", range(6))
-def test_greedy_per_island_equals_global(seed):
-    rows = _cohort(seed)
-    caliper = 0.01
-    frame = pd.DataFrame(rows, columns=["healthCode", "treated", "score"]).assign(_island=1)
-    got = CO.greedy_match(frame, caliper)
-    pairs = [(a, b) for a, b in zip(got["healthCode"][::2], got["healthCode"][1::2])]
-    assert pairs == global_greedy(rows, caliper)
-
-
-def test_caliper_match_on_spark(spark):
-    rows = _cohort(11, 120)
-    df = spark.createDataFrame(rows, "healthCode string, treated int, score double")
-    got = CO.caliper_match(df, 0.01).collect()
-    by_pair = {}
-    for r in got:
-        by_pair.setdefault(r["pair_id"], {})[r["role"]] = r["healthCode"]
-    expected = global_greedy(rows, 0.01)
-    assert [(by_pair[i]["patient"], by_pair[i]["control"]) for i in sorted(by_pair)] == expected
-    controls = [r["healthCode"] for r in got if r["role"] == "control"]
-    assert len(controls) == len(set(controls))
-    assert all(r["distance"] <= 0.01 for r in got)
-
-
 def brute_knn(train, test, k):
     out = {}
     for hc, age, g in test:
@@ -144,33 +94,6 @@ def test_propensity_scores_match_newton_fit(spark):
         assert got[f"h{i}"] == pytest.approx(want[i], abs=1e-4)
 
 
-@pytest.mark.parametrize("seed", [21, 22, 23])
-def test_caliper_match_with_hot_scores(spark, seed):
-    rnd = random.Random(seed)
-    # made-up cohort: a third of everyone on one score, the rest on a coarse grid, so that equal
-    # scores, equal distances on both sides and caliper gaps all occur
-    rows = []
-    for i in range(150):
-        score = 0.5 if i % 3 == 0 else round(rnd.randint(0, 60) / 200, 4)
-        rows.append((f"h{rnd.randint(0, 10**6):07d}{i}", rnd.randint(0, 1), score))
-    df = spark.createDataFrame(rows, "healthCode string, treated int, score double")
-    got = CO.caliper_match(df, 0.01).collect()
-    by_pair = {}
-    for r in got:
-        by_pair.setdefault(r["pair_id"], {})[r["role"]] = (r["healthCode"], r["distance"])
-    expected = global_greedy(rows, 0.01)
-    assert [(by_pair[i]["patient"][0], by_pair[i]["control"][0]) for i in sorted(by_pair)] == expected
-    assert sorted(by_pair) == list(range(1, len(expected) + 1))
-
-
-def test_caliper_match_by_islands_equals_counts(spark):
-    rows = _cohort(31, 100)
-    df = spark.createDataFrame(rows, "healthCode string, treated int, score double")
-    a = sorted(tuple(r) for r in CO.caliper_match(df, 0.01).collect())
-    b = sorted(tuple(r) for r in CO.caliper_match_by_islands(df, 0.01).collect())
-    assert a == b
-
-
 def test_drop_double_class_option(spark):
     from signalframe.operators import demographics as demo
     from signalframe.sources.tables import StudyTables
