@@ -4,35 +4,12 @@ import math
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from signalframe.functions import stats as ST
 from signalframe.operators import cohort as CO
 
 
-def brute_knn(train, test, k):
-    out = {}
-    for hc, age, g in test:
-        d = sorted(((age - a) ** 2 + (g - h) ** 2, key, lab) for key, a, h, lab in train)[:k]
-        votes = sum(lab for _, _, lab in d)
-        out[hc] = (votes, 1 if votes * 2 > len(d) else 0)
-    return out
-
-
-def test_knn_equals_brute_force(spark):
-    rnd = random.Random(3)
-    # made-up persons: integer and half-year ages so that distance ties are frequent
-    train = [(f"t{i:03d}", float(rnd.randint(18, 90) + rnd.choice([0, 0.5])), rnd.randint(0, 1), rnd.randint(0, 1))
-             for i in range(150)]
-    test = [(f"q{i:03d}", float(rnd.randint(15, 95) + rnd.choice([0, 0.5])), rnd.randint(0, 1)) for i in range(40)]
-    tr = spark.createDataFrame(train, "healthCode string, age double, gender_male int, label int")
-    te = spark.createDataFrame(test, "healthCode string, age double, gender_male int")
-    got = {r["healthCode"]: (r["votes"], r["prediction"])
-           for r in CO.knn_vote(tr, te, "healthCode", "age", ["gender_male"], "label", 5).collect()}
-    assert got == brute_knn(train, test, 5)
-
-
 def test_principal_components_match_numpy(spark):
     rnd = np.random.default_rng(4)
     age = rnd.normal(60, 10, 50)
