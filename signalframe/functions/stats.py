@@ -9,6 +9,10 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def _betacf(a: float, b: float, x: float) -> float:
     tiny = 1e-300
@@ -109,3 +113,12 @@ def anova_two_groups_p(n1, m1, v1, n0, m0, v0) -> float | None:
 def chi_square_p(stat: float | None, levels: int, classes: int = 2) -> float | None:
     """Pearson chi-square test of independence p-value, None with a single level or class."""
     return None if stat is None or levels < 2 or classes < 2 else chi2_sf(stat, (levels - 1) * (classes - 1))
+
+
+def two_sided_p(z: Column) -> Column:
+    """Probability that a standard normal value lies at least as far from zero as ``z``."""
+    @F.pandas_udf("double")
+    def p(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore")
+
+    return F.when(z.isNotNull(), p(z))

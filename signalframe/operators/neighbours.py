@@ -44,7 +44,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, key: str, columns: Sequen
     Nobody is their own neighbour. Keys are unique on either side.
     """
     ensure_on_workers(queries.sparkSession)
-    vector = F.array(*[F.col(c).cast("double") for c in columns]).alias("v")
+    vector = F.array(*[F.col(c).cast("double") for c in columns]).cast("array<double>").alias("v")
     keyed = lambda df, name: df.dropna(subset=[key, *columns]).select(F.col(key).alias(name), vector)
     # one more than asked for, since a query may find itself
     wanted = k + 1

@@ -322,12 +322,14 @@ def feature_columns() -> list[str]:
 
 
 def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEFAULT,
-                  num_partitions: int | None = None, all_measures: bool = True, with_still: bool = False) -> DataFrame:
+                  num_partitions: int | None = None, all_measures: bool = True, with_still: bool = False,
+                  with_measured_index: bool = False) -> DataFrame:
     """Labelled window rows (and error rows) of the given standard-catalogue rows.
 
     ``all_measures=False`` computes only what the labels need (the freeze indices of the y axis),
     for jobs that use window bounds and labels but not the gait measures.  ``with_still`` adds, per
-    axis, whether the window is too still for step counting.
+    axis, whether the window is too still for step counting, ``with_measured_index`` the y axis's
+    freeze index as measured, which labelling replaces where it is missing.
     """
     parsed = catalogued_files(t, catalogue, params, num_partitions)
     # one row per catalogue row, read by the usable-file filter and by the error rows: written once
@@ -344,6 +346,8 @@ def labelled_rows(t: StudyTables, catalogue: DataFrame, params: GaitParams = DEF
     else:
         measures = ["y_energy_freeze_index", "y_loco_freeze_index"]
         feats = FE.label_measures(windows, params, "y")
+    if with_measured_index:
+        feats, measures = feats.withColumn("measured_index", F.col("y_energy_freeze_index")), [*measures, "measured_index"]
     feats = feats.select("file_handle_id", *WINDOW_COLS, *measures)
     rows = LB.rows_with_errors(errors, feats, META)
     cols = META + WINDOW_COLS + measures + ["error_type"]

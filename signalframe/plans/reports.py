@@ -107,6 +107,21 @@ def gait_feature_quality(spark: SparkSession, tables_dir: str, params: GaitParam
         "recordId", "table_version", "test_type", "a.axis", "healthCode", "n_windows", "a.still_share", *[f"a.{n}" for n in lacking])
 
 
+def activity_bouts(spark: SparkSession, tables_dir: str, params: GaitParams = DEFAULT) -> DataFrame:
+    """Timeline of every recording: successive windows of one label merged into bouts of walking, resting and turning.
+
+    The time limit of a recording bounds its number of windows.
+    """
+    _, rows = recordings_and_windows(spark, tables_dir, params, all_measures=False, with_measured_index=True)
+    in_order = Window.partitionBy(*RECORDING).orderBy(F.regexp_extract("window", r"(\d+)$", 1).cast("int"))
+    changed = F.coalesce(F.lag("gait_segment").over(in_order) != F.col("gait_segment"), F.lit(True))
+    numbered = rows.where("window is not null").withColumn("changed", changed.cast("int")).withColumn("bout", F.sum("changed").over(in_order).cast("int"))
+    start, end = F.min("window_start"), F.max("window_end")
+    return numbered.groupBy("recordId", "healthCode", "table_version", "test_type", "bout", "gait_segment").agg(
+        F.count("window").alias("windows"), start.alias("bout_start"), end.alias("bout_end"), (end - start).alias("duration"),
+        F.max("measured_index").alias("peak_freeze_index"))
+
+
 def recording_medians(rows: DataFrame, measures: list[str], params: GaitParams) -> DataFrame:
     """Median of each measure per walking recording: turn speed over turns, the others over long walks.
 

@@ -102,3 +102,19 @@ def test_agreement_is_the_intraclass_correlation(spark):
     assert (got["m"].persons, got["m"].recordings) == (3, n)
     assert got["m"].icc == pytest.approx((between - within) / (between + (k - 1) * within))
     assert got["one person"].icc is None and got["same"].icc is None
+
+
+def test_bouts_are_runs_of_one_label(spark, sf001, windows):
+    got = {(r.recordId, r.test_type, r.bout): r for r in R.activity_bouts(spark, sf001).collect()}
+    rows = windows[windows.error_type.isna()].assign(number=lambda w: w.window.str.extract(r"(\d+)$", expand=False).astype(int))
+    wanted = 0
+    for (record, test), own in rows.sort_values("number").groupby(["recordId", "test_type"]):
+        run = (own.gait_segment != own.gait_segment.shift()).cumsum()
+        for bout, part in own.groupby(run):
+            r, wanted = got[record, test, bout], wanted + 1
+            assert (r.gait_segment, r.windows, r.bout_start, r.bout_end) == (part.gait_segment.iloc[0], len(part), part.window_start.min(), part.window_end.max())
+            assert r.duration == r.bout_end - r.bout_start
+            # a missing index counts as 7 in the window table
+            measured = part.y_energy_freeze_index[part.y_energy_freeze_index != 7]
+            assert r.peak_freeze_index == pytest.approx(measured.max()) if len(measured) else r.peak_freeze_index is None
+    assert len(got) == wanted > 10
