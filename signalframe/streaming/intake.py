@@ -5,12 +5,15 @@ kept once: a stateful de-duplication on ``recordId`` (its state lives in the che
 the first row seen of every recording, and the rows go to a Parquet file sink, whose commit log makes
 each micro-batch land exactly once.  The checkpoint also records which source files were consumed, so a
 restarted stream neither skips nor re-reads a file.  Event time plays no part: late recordings are
-kept, so the de-duplication state holds every recordId seen (kept in the state store, not in memory).
+kept, so the de-duplication state holds every recordId seen, in a store on disk.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +59,36 @@ def intake_rows(rows: DataFrame) -> DataFrame:
                        file_count().alias("file_count"))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of executor memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
+def first_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1, file_pattern: str | None = None) -> DataFrame:
+    """Stream of the first catalogue row of every recording, files in the order of their arrival."""
+    reader = (spark.readStream.schema(catalogue_schema())
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("latestFirst", "false"))
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    return reader.parquet(source_dir).dropDuplicates(["recordId"])
+
+
+def catalogue_location(tables_dir: str) -> tuple[str, str | None]:
+    """Folder to stream the catalogue table from, and the file name to watch if the table is a single file."""
+    source = table_location(tables_dir, "walk_records")
+    if source.endswith(".parquet") and os.path.isfile(source):
+        return os.path.dirname(source), os.path.basename(source)
+    return source, None
+
+
 def start_intake(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
                  files_per_batch: int = 1, file_pattern: str | None = None,
                  every: str | None = None):
@@ -64,16 +97,12 @@ def start_intake(spark: SparkSession, source_dir: str, output_path: str, checkpo
     ``every`` (e.g. ``"5 minutes"``) keeps it running with a micro-batch at that interval; without it
     the stream drains the files present now and stops.
     """
-    reader = (spark.readStream.schema(catalogue_schema())
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("latestFirst", "false"))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    stream = intake_rows(reader.parquet(source_dir).dropDuplicates(["recordId"]))
+    stream = intake_rows(first_arrivals(spark, source_dir, files_per_batch, file_pattern))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def ingest_catalogue(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
@@ -89,16 +118,9 @@ def ingest_catalogue(spark: SparkSession, source_dir: str, output_path: str, che
 
 def catalogue_stream_ingest(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
     """Stream the catalogue table's files into a stored intake table (one row per recording)."""
-    import uuid
-
-    name = run_name or uuid.uuid4().hex
-    base = table_path(spark, f"catalogue_intake_{name}")
-    source = table_location(tables_dir, "walk_records")
-    if source.endswith(".parquet") and os.path.isfile(source):
-        # a table stored as one file: stream its folder, limited to that file name
-        return ingest_catalogue(spark, os.path.dirname(source), f"{base}/table", f"{base}/checkpoint",
-                                file_pattern=os.path.basename(source))
-    return ingest_catalogue(spark, source, f"{base}/table", f"{base}/checkpoint")
+    base = table_path(spark, f"catalogue_intake_{run_name or uuid.uuid4().hex}")
+    source, pattern = catalogue_location(tables_dir)
+    return ingest_catalogue(spark, source, f"{base}/table", f"{base}/checkpoint", file_pattern=pattern)
 
 
 CATALOGUE_STREAM_INGEST_SQL = """
