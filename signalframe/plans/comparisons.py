@@ -6,13 +6,13 @@ recordings of the recording's own median.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.stats import two_sided_p
 from signalframe.operators.neighbours import nearest
 from signalframe.operators.ordered import mid_ranks, places_within
-from signalframe.operators.quantiles import grouped_quantiles_long
+from signalframe.operators.quantiles import grouped_quantiles_long, quantiles_of
 from signalframe.params import AXES, GaitParams
 from signalframe.plans import cohort as CH
 from signalframe.plans import demographics as D
@@ -175,3 +175,54 @@ def compared_models(scored: DataFrame) -> DataFrame:
     difference = auc["a"] - auc["b"]
     return found.select(*group, "patients", "controls", auc["a"].alias("auc_a"), auc["b"].alias("auc_b"), difference.alias("difference"),
                         two_sided_p(F.try_divide(difference, spread)).alias("p_value"))
+
+
+def turn_speed_norms(spark: SparkSession, tables_dir: str, years: float = 5, params: GaitParams = DEFAULT) -> DataFrame:
+    """Every person's turn speed among controls of their gender and about their age, to see who turns unusually slowly."""
+    _, rows = R.recordings_and_windows(spark, tables_dir, params, test_type="walking", all_measures=False)
+    turns = rows.where((F.col("gait_segment") == "rotation") & (F.col("table_version") != PASSIVE))
+    speeds = quantiles_of(turns, "rotation_omega", [0.5], ["healthCode"]).select("healthCode", F.col("q0").alias("v"))
+    people = D.demographics_rows(spark, tables_dir).select("healthCode", "age", "gender", "class").join(speeds, "healthCode")
+    return placed_among_controls(people, years).select("healthCode", "age", "gender", "class", F.col("v").alias("turn_speed"), "controls", "norm_median", "percentile")
+
+
+def placed_among_controls(people: DataFrame, years: float) -> DataFrame:
+    """Add ``controls``, ``norm_median`` and ``percentile``: where ``v`` lies among the other controls of the norm group.
+
+    ``people`` has healthCode, age, gender, class and v. The norm group has the same gender and an age at most ``years``
+    away; without age or gender it is empty. Persons of one age and gender share a group, so a control is copied once
+    per age within reach and not per person, and each group is ordered across tasks.
+    """
+    people = spool(people, "placed-people")
+    known = people.where("age is not null and gender is not null")
+    width = max(years, 1)
+    # ages within reach lie at most one bin apart
+    reach = F.sequence(F.floor((F.col("age") - years) / width), F.floor((F.col("age") + years) / width))
+    ages = known.select(F.col("gender").alias("_gender"), F.col("age").alias("_age"), F.floor(F.col("age") / width).alias("_bin")).distinct()
+    controls = known.where(F.col("class") == "control").select("gender", "age", "v", F.explode(reach).alias("bin"))
+    copies = controls.join(ages, (F.col("gender") == F.col("_gender")) & (F.col("bin") == F.col("_bin")) & (F.abs(F.col("age") - F.col("_age")) <= years))
+    group = ["_gender", "_age"]
+    norms = copies.select(*group, "v", F.lit(1).alias("side"), F.lit(None).cast("string").alias("healthCode"))
+    # a person stands before controls with an equal value; less the persons before them, their place counts the slower controls
+    asking = known.select(F.col("gender").alias("_gender"), F.col("age").alias("_age"), "v", F.lit(0).alias("side"), "healthCode")
+    order = ["v", "side", "healthCode"]
+    everyone = spool(places_within(norms.unionByName(asking), group, *order).withColumnRenamed("rank", "all"), "norm-places")
+    slower = places_within(everyone.where("side = 0"), group, *order).select("healthCode", *group, "v", (F.col("all") - F.col("rank")).alias("slower"))
+    ordered = spool(places_within(everyone.where("side = 1").select(*group, "v"), group, "v"), "norm-controls")
+    equal = ordered.groupBy(*group, "v").agg(F.count("v").alias("equal"))
+    sizes = ordered.groupBy(*group).agg(F.count("v").alias("n"))
+    # without one of its controls, a group's median lies at most one place further
+    middle = ordered.join(sizes, group).where("rank between floor((n - 2) / 2) and ceil((n - 2) / 2) + 1")
+    sizes = middle.groupBy(*group).agg(F.first("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("middle"))
+    found = slower.join(sizes, group, "left").join(equal, [*group, "v"], "left").select("healthCode", "slower", "n", "middle", F.coalesce("equal", F.lit(0)).alias("equal"))
+    own = F.coalesce((F.col("class") == "control").cast("int"), F.lit(0))
+    others = F.coalesce(F.col("n"), F.lit(0)) - F.when(F.col("n").isNotNull(), own).otherwise(0)
+    placed = people.join(found, "healthCode", "left").withColumn("own", own).withColumn("controls", others)
+
+    def at(rank: Column) -> Column:
+        return F.try_element_at("middle", rank + F.when((F.col("own") == 1) & (rank >= F.col("slower")), 1).otherwise(0))
+
+    low, high = at(F.floor((F.col("controls") - 1) / 2)), at(F.ceil((F.col("controls") - 1) / 2))
+    share = (F.col("slower") + (F.col("equal") - F.col("own")) / 2) / F.col("controls")
+    some = F.col("controls") > 0
+    return placed.select(*people.columns, "controls", F.when(some, (low + high) / 2).alias("norm_median"), F.when(some, 100 * share).alias("percentile"))

@@ -93,6 +93,22 @@ def test_profiles_are_filled_and_scaled(spark):
     assert {r.healthCode: r.x for r in profiles.collect()} == pytest.approx({p: (v - centre) / spread for p, v in filled.items()})
 
 
+def test_places_among_controls_of_the_same_age(spark):
+    rng = random.Random(6)
+    people = [(f"p{i}", rng.choice([None, *map(float, range(30, 60, 3)), 41.5]), rng.choice(["male", "female", None]),
+               rng.choice(["control", "control", "PD", None]), float(rng.randint(0, 9))) for i in range(150)]
+    people += [("alone", 99.0, "male", "control", 1.0), ("nobody near", 80.0, "male", "PD", 1.0)]
+    table = spark.createDataFrame(people, "healthCode string, age double, gender string, class string, v double")
+    found = {r.healthCode: r for r in C.placed_among_controls(table, 5).collect()}
+    assert len(found) == len(people)
+    for person, age, gender, _, v in people:
+        norm = [w for p, a, g, c, w in people if c == "control" and p != person and None not in (a, g, age, gender) and g == gender and abs(a - age) <= 5]
+        row = found[person]
+        assert row.controls == len(norm)
+        assert row.norm_median == (median(norm) if norm else None)
+        assert row.percentile == (pytest.approx(100 * share_higher([v], norm)) if norm else None)
+
+
 def test_latest_scores(spark):
     rows = [("p", 1, 0.9), ("p", 2, 0.1), ("p", 2, 0.4), ("p", 3, None), ("q", 1, None)]
     scores = C.latest_scores(spark.createDataFrame(rows, "recordId string, scoredOn long, probability double"), "recordId")
@@ -108,3 +124,5 @@ def test_queries_on_study_tables(spark):
     assert C.passive_active_agreement(spark, tables).columns == ["view", "measure", "persons", "bias", "lower", "upper", "correlation"]
     compared = C.stored_model_comparison(spark, tables).toPandas()
     assert len(compared) and (compared.model_a < compared.model_b).all() and set(compared.variable) == {"all", "gender", "age_group"}
+    norms = C.turn_speed_norms(spark, tables).toPandas()
+    assert len(norms) and norms.healthCode.is_unique and norms.percentile.dropna().between(0, 100).all()
