@@ -11,9 +11,11 @@ are each stored, in any order among themselves; an empty table makes no file.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,55 +26,93 @@ from tokenizers import Tokenizer
 
 from signalframe.llm.files import new_file, one_per_task, reader
 from signalframe.llm.idcoder import BLOCK_IDS, LANES, decode_group, encode_group
-from signalframe.llm.words import text_buffer
+from signalframe.llm.words import ASCII_LOWER, text_buffer
 from signalframe.runtime import ensure_on_workers
 from signalframe.storage import run_path, spool
 
 MODEL = "word_bpe_49k.json"
 END_ID = 1
-#: Distinct words whose ids a task remembers.
-MOST_WORDS = 600_000
+#: Distinct words whose ids a task remembers, and their bytes.
+MOST_WORDS, MOST_BYTES = 600_000, 16_000_000
+#: 1 for ASCII letters, 2 for ASCII punctuation but the apostrophe, which may belong to the letters after it.
+_KIND = np.array([1 if chr(c).isalpha() else 2 if chr(c) in string.punctuation.replace("'", "") else 0 for c in range(128)] + [0] * 128, np.uint8)
 _FOOT = "<QII"
 _FOOT_BYTES = struct.calcsize(_FOOT)
 
 
+def plainer(data: np.ndarray, offsets: np.ndarray, whole: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in small letters and with blanks between letters and punctuation, so that they hold fewer distinct words.
+
+    They stay as they are if one of them has a token of ``whole``, in whatever letters.
+    """
+    small = ASCII_LOWER[data]
+    text = small.tobytes()
+    if any(token in text for token in whole):
+        return data, offsets
+    kind = _KIND[data]
+    cuts = np.flatnonzero(kind[:-1] + kind[1:] == 3) + 1
+    cuts = cuts[kind[cuts] != kind[cuts - 1]]
+    # a few small letters merge with a combining mark (first byte 0xCC) where their capitals don't
+    return np.insert(data if b"\xcc" in text else small, cuts, 32), offsets + np.searchsorted(cuts, offsets)
+
+
 class WordTokens(dict):
     """Ids of blank-separated words, each distinct word tokenised once.
 
-    Exact for tokenizers that never join across blanks, which holds for those that drop them.
+    Exact for tokenizers that ignore case and blanks and part letters from punctuation.
     """
 
     def __init__(self, model: str):
         # a task owns one core
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self.whole = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.reset()
 
     def reset(self) -> None:
         self.clear()
         self.new: list[bytes] = []
-        self.starts, self.sizes, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.starts, self.sizes, self.flat, self.bytes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), 0
 
     def __missing__(self, word: bytes) -> int:
         self[word] = at = len(self)
         self.new.append(word)
         return at
 
+    def tokenise(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self) -> None:
+        """Tokenise the new words: those of letters only as one text, cut where a token closes a word."""
+        letters = np.array([w.isalpha() for w in self.new])
+        joined = np.array(self.tokenise([b" ".join(w for w, plain in zip(self.new, letters) if plain).decode()])[0], np.int32)
+        ends = np.flatnonzero(self.closes[joined]) + 1
+        if len(ends) != letters.sum():
+            letters[:], joined, ends = False, joined[:0], ends[:0]
+        others = self.tokenise([w.decode() for w, plain in zip(self.new, letters) if not plain])
+        before, sizes, starts = len(self.flat), np.zeros(len(letters), np.int64), np.zeros(len(letters), np.int64)
+        sizes[letters], starts[letters] = np.diff(ends, prepend=0), before + np.append(0, ends)[:-1]
+        sizes[~letters] = own = np.array([len(o) for o in others], np.int64)
+        starts[~letters] = before + len(joined) + np.cumsum(own) - own
+        self.flat = np.concatenate([self.flat, joined, np.fromiter(chain.from_iterable(others), np.int32, int(own.sum()))])
+        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
+        self.bytes += sum(map(len, self.new))
+        self.new = []
+
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``end_id``, and their number per text."""
-        if len(self) > MOST_WORDS:
+        if len(self) > MOST_WORDS or self.bytes > MOST_BYTES:
             self.reset()
+        data, offsets = plainer(data, offsets, self.whole)
         view = data.tobytes()
         split = [view[a:b].split() for a, b in zip(offsets[:-1], offsets[1:])]
         counts = np.array([len(s) for s in split], np.int64)
-        words = np.fromiter((self[w] for s in split for w in s), np.int64, int(counts.sum()))
+        words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
         if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in self.new], add_special_tokens=False)]
-            sizes = np.array([len(f) for f in found], np.int64)
-            self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.flat = np.concatenate([self.flat, *[np.array(f, np.int32) for f in found]])
-            self.new = []
+            self.learn()
         # the end id is one more word of one id after each text's last
         ends = np.cumsum(counts)
         starts = np.insert(self.starts[words], ends, len(self.flat))
