@@ -1,8 +1,8 @@
 """Link the tool calls of chats with their results, order them, check their arguments and write them out.
 
 Calls and results meet in a hash join on their chat and identifier, as chats reuse identifiers. A call may need the results of earlier calls;
-its step is one more than the latest of theirs, found round by round with joins, so no conversation is
-ever gathered in one task. Arguments are checked against a table of parameters and written as canonical
+its step is one more than the latest of theirs, found with joins that double their reach along chains, so no
+conversation is ever gathered in one task. Arguments are checked against a table of parameters and written as canonical
 JSON: keys sorted, no blanks.
 
 Odd input: a call without a result keeps a null result, a result without a call is left out; of several
@@ -36,16 +36,35 @@ def _join(left: DataFrame, right: DataFrame, how: str, key: str = "call_id") ->
 
 
 def steps(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, step): 0 for calls that need nothing, else one more than the latest step they need."""
-    waiting = spool(calls.select("conv_id", "call_id", F.explode("needs").alias("needed")).where("needed is not null").distinct(), "needs")
-    done = spool(_join(calls, waiting, "left_anti").select("conv_id", "call_id", F.lit(0).alias("step")), "steps")
-    every, step = done, 0
-    while waiting.limit(1).count() and done.limit(1).count():
-        step += 1
-        left = spool(_join(waiting, done.select("conv_id", F.col("call_id").alias("needed")), "left_anti", "needed"), "needs")
-        done = spool(_join(waiting.select("conv_id", "call_id").distinct(), left, "left_anti").select("conv_id", "call_id", F.lit(step).alias("step")), "steps")
-        every, waiting = every.unionByName(done), left
-    return every
+    """(conv_id, call_id, step): 0 for calls that need nothing, else one more than the latest step they need.
+
+    A link says that a call comes at least ``least`` steps after the call it needs, or after the start if it needs none.
+    Links to a call with a single open need go on to that need, so each round doubles the way they reach along a
+    chain. A round always settles a call if one can be settled; the rest need a circle or a missing call.
+    """
+    call = ["conv_id", "call_id"]
+    needs = calls.select(*call, F.explode("needs").alias("needed"), F.lit(1).cast("long").alias("least")).where("needed is not null")
+    links = spool(needs.distinct().unionByName(calls.select(*call, F.lit(None).cast("string").alias("needed"), F.lit(0).cast("long").alias("least"))), "links")
+    every = None
+    while True:
+        opened = F.col("needed").isNotNull()
+        known = spool(links.groupBy(*call).agg(F.count("needed").alias("open"), F.max(F.when(~opened, F.col("least"))).alias("base"),
+                                               F.max("needed").alias("next"), F.max(F.when(opened, F.col("least"))).alias("way")), "known-steps")
+        settled = known.where("open = 0").select(*call, F.col("base").cast("int").alias("step"))
+        every = settled if every is None else every.unionByName(settled)
+        if not settled.limit(1).count() or not known.where("open > 0").limit(1).count():
+            return every
+        # only links along a circle ever grow beyond the number of calls
+        link = lambda needed, least: F.struct(needed.alias("needed"), F.least(least, F.lit(1 << 40)).alias("least"))
+        start = link(F.lit(None).cast("string"), F.col("least") + F.col("base"))
+        onward = (F.when(F.col("open") == 0, F.array(start)).when(F.col("open") == 1, F.array(start, link(F.col("next"), F.col("least") + F.col("way"))))
+                  .otherwise(F.array(link(F.col("needed"), F.col("least")))))
+        # a link may reach a call that was settled some rounds ago
+        ready = every.select(*call, F.lit(0).cast("long").alias("open"), F.col("step").cast("long").alias("base"))
+        targets = known.where("open > 0").unionByName(ready, allowMissingColumns=True).withColumnRenamed("call_id", "needed")
+        moved = _join(links.where(opened), targets, "left", "needed").select(*call, F.inline(onward))
+        waiting = known.where("open > 0").select(*call, F.lit(None).cast("string").alias("needed"), F.col("base").alias("least"))
+        links = spool(moved.unionByName(waiting).groupBy(*call, "needed").agg(F.max("least").alias("least")), "links")
 
 
 def checked(calls: DataFrame, parameters: DataFrame) -> DataFrame:
