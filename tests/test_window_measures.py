@@ -1,6 +1,7 @@
 """Window measures against direct definitions: DFT band energies, variance gate, labels."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -122,3 +123,11 @@ def test_butterworth_coefficients():
     b, a = butter_lowpass(4, 5.0, 100.0)
     assert b == pytest.approx([0.0004166, 0.0016664, 0.0024996, 0.0016664, 0.0004166], abs=1e-7)
     assert a == pytest.approx([1.0, -3.18063855, 3.86119435, -2.11215536, 0.43826514], abs=1e-8)
+
+
+def test_variance_takes_time_in_proportion_to_the_values(spark):
+    values = spark.range(1).select(F.sequence(F.lit(1), F.lit(200_000)).cast("array<double>").alias("v"))
+    began = time.monotonic()
+    found = values.select(FE.array_var(F.col("v"))).first()[0]
+    # the square of 200,000 steps would take minutes
+    assert found == pytest.approx(200_000 * 200_001 / 12) and time.monotonic() - began < 30
