@@ -71,11 +71,11 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
-def first_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1, file_pattern: str | None = None) -> DataFrame:
+def first_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1, file_pattern: str | None = None) -> DataFrame:
     """Stream of the first catalogue row of every recording, files in the order of their arrival."""
-    reader = (spark.readStream.schema(catalogue_schema())
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(catalogue_schema()).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(source_dir).dropDuplicates(["recordId"])

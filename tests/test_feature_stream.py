@@ -38,3 +38,14 @@ def test_every_recording_is_built_once_across_failures_and_restarts(spark, tmp_p
     run()
     whole = known(G.window_feature_matrix(spark, tables).dropDuplicates(["recordId", "test_type", "window", "error_type"]))
     assert known(SF.read_streamed(spark, f"{tmp_path}/table")) == whole and whole
+
+
+def test_waiting_files_are_built_in_one_batch_of_the_callers_session(spark, tmp_path, monkeypatch):
+    (tmp_path / "arriving").mkdir()
+    for name in "abc":
+        # made-up recordings
+        spark.createDataFrame([(name, "p")], "recordId string, healthCode string").toPandas().to_parquet(tmp_path / "arriving" / f"{name}.parquet")
+    seen = []
+    monkeypatch.setattr(SF, "write_batch", lambda session, batch, *_: seen.append((session is spark, sorted(r.recordId for r in batch.collect()))))
+    SF.start_features(spark, f"{tmp_path}/arriving", "", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert seen == [(True, ["a", "b", "c"])]
