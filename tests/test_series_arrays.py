@@ -34,3 +34,8 @@ def test_windows_are_measured_a_few_at_a_time():
     parts = list(FE.equal_lengths(values))
     assert max(len(m) for _, m in parts) == FE.WINDOWS_AT_ONCE
     assert sorted(np.concatenate([rows for rows, _ in parts])) == [i for i, v in enumerate(values) if v is not None]
+
+
+def test_negative_zeros_become_zero():
+    values = S.grid_arrays(np.array([1]), np.array([5.0]), np.array([[-0.0], [0.0], [1.0]]), np.array([5.0]), 10_000_000)[2]
+    assert not np.signbit(values).any()
