@@ -86,3 +86,11 @@ def test_top_bottom_probability(spark):
     assert sorted(by["top"], key=lambda t: (-t[0], t[1])) == [(p, h) for h, p in ordered[:3]]
     assert len(by["bottom"]) == 4 and all(p == 0.0 for p, _ in by["bottom"])
     assert sorted(h for _, h in by["middle"]) == sorted(h for h, p in probs if p == 0.5)[:2]
+
+
+def test_running_sums_of_few_rows_keep_few_tasks(spark):
+    from signalframe.operators.ordered import running_sums
+
+    rows = running_sums(spark.range(100, numPartitions=1).selectExpr("id", "1.0D as one"), "id", ["one"])
+    assert rows.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(r.cum_one == r.id + 1 for r in rows.collect())
