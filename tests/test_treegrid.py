@@ -71,3 +71,18 @@ def test_one_class_has_no_auc(rows):
     blocks = TG.binned(rows.where("target = 1"), ["a"])
     models = TG.grow(blocks, [(TG.Settings(boosted=True, trees=1, depth=1), 0)], [0])
     assert TG.aucs(blocks, models, [(0, None, None)]) == {0: None}
+
+
+@pytest.mark.parametrize("settings", [TG.Settings(boosted=False, trees=12, depth=3, features=0.7), TG.Settings(boosted=True, trees=6, depth=1, rate=0.3, features=0.7)])
+def test_only_trees_that_a_missing_feature_changes_grow_anew(blocks, settings, monkeypatch):
+    plans = [(settings, 0), (settings, TG.NO_FOLD)]
+    whole = TG.grow(blocks, plans, [0, 1, 2])
+    anew = TG.grow(blocks, plans, [0, 1])
+    grown, level = set(), TG._grow_level
+    monkeypatch.setattr(TG, "_grow_level", lambda blocks, models, growing, *rest: (grown.update(growing), level(blocks, models, growing, *rest)))
+    found = TG.grow(blocks, plans, [0, 1], whole)
+    bins = opened(blocks)[0]
+    assert len(grown) < 2 * settings.trees
+    for a, b in zip(anew, found):
+        assert a.score(bins).tolist() == pytest.approx(b.score(bins).tolist())
+        assert TG.importances(a) == pytest.approx(TG.importances(b))
