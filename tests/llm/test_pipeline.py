@@ -52,3 +52,14 @@ def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_neighbouring_pieces_are_tried_once_though_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(pieces, "MOST_CHARACTERS", 0)
+    codec = pieces.PieceCodec(pieces.read_model())
+    text = "The quick  brown fox, again and again \n jumps over ▁ it "
+    ids = codec.encode(text)
+    tried = []
+    monkeypatch.setattr(codec, "side_by_side", lambda *pair: tried.append(pair))
+    assert codec.encode(text) == ids and codec.decode(ids) == text
+    assert not tried
